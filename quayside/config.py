@@ -99,3 +99,6 @@ JSON_FIELD_PATHS = {
     "rating": "metadata.rating",
     "price": "metadata.price",
 }
+
+# Landing folder the listing tables describe; loads consider files directly inside it only.
+LANDING_DIR = "/data/landing"
