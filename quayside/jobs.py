@@ -208,7 +208,7 @@ def build_mart_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = rank_by_key(_raw(spark, folder), ["booking_id"], ["loaded_at", "source_file", "src_pos"])
+    ranked = rank_by_key(_raw(spark, folder), ["booking_id"], ["loaded_at", "source_file", "src_pos", "batch_id"])
     return ranked.select("booking_id", "source_file", "src_pos", "batch_id", "loaded_at", F.col("row_num").cast("int"))
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.sources.landing import classify_documents
+from quayside.plans.staging import BUILD_MART_SQL, BUILD_STAGING_SQL
+from quayside.sources.landing import JSON_ELEMENTS_SQL, SCAN_JSON_BOOKINGS_SQL, classify_documents
 
 ATTRACTION = "attraction"
 
@@ -142,3 +143,68 @@ def approx_top_locations(mart: DataFrame, share: float = 0.0075) -> DataFrame:
 def approx_distinct_venues(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per location: HyperLogLog++ estimate of distinct non-NULL venue names."""
     return staging.groupBy("location").agg(F.approx_count_distinct("name", rsd).cast("double").alias("approx_venues"))
+
+
+# --- DuckDB statements of the same results, over the snapshot tables as views (used by the tests) ---
+
+JSON_BOOKING_ANALYSIS_SQL = f"""
+SELECT count(*) FILTER (WHERE type = 'attraction') AS attraction_count,
+       count(DISTINCT type) + max(CASE WHEN type IS NULL THEN 1 ELSE 0 END) AS distinct_types
+FROM ({SCAN_JSON_BOOKINGS_SQL})
+"""
+
+ATTRACTION_COUNT_SQL = f"SELECT count(*) AS attraction_count FROM ({SCAN_JSON_BOOKINGS_SQL}) WHERE type = 'attraction'"
+
+DISTINCT_RAW_TYPES_SQL = f"SELECT DISTINCT type FROM ({SCAN_JSON_BOOKINGS_SQL})"
+
+ATTRACTION_DETAILS_SQL = f"SELECT name, location FROM ({SCAN_JSON_BOOKINGS_SQL}) WHERE type = 'attraction'"
+
+_KIND_SQL = """CASE WHEN {0} IS NULL THEN 'null' ELSE CASE json_type({0}) WHEN 'VARCHAR' THEN 'string'
+  WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+  ELSE 'number' END END"""
+
+_ENTRIES_SQL = """unnest(map_entries(json_transform({0}, '"MAP(VARCHAR, JSON)"')))"""
+
+JSON_FIELD_INVENTORY_SQL = f"""
+WITH el AS ({JSON_ELEMENTS_SQL}),
+top AS (SELECT source_file, {_ENTRIES_SQL.format("e")} AS kv FROM el WHERE json_type(e) = 'OBJECT'),
+nested AS (SELECT source_file, {_ENTRIES_SQL.format("kv.value")} AS mv FROM top
+           WHERE kv.key = 'metadata' AND json_type(kv.value) = 'OBJECT'),
+fields AS (
+  SELECT source_file, kv.key AS field, {_KIND_SQL.format("kv.value")} AS kind FROM top
+  UNION ALL
+  SELECT source_file, 'metadata.' || mv.key AS field, {_KIND_SQL.format("mv.value")} AS kind FROM nested
+)
+SELECT source_file, field, kind, count(*) AS records FROM fields GROUP BY ALL
+"""
+
+DUPLICATE_LANDED_FILES_SQL = """
+SELECT file_path, min(file_path) OVER (PARTITION BY body) AS first_path, count(*) OVER (PARTITION BY body) AS copies
+FROM landing_json WHERE body <> '' QUALIFY count(*) OVER (PARTITION BY body) >= 2
+"""
+
+MART_SUMMARY_BY_TYPE_LOCATION_SQL = f"""
+SELECT type, location, count(*) AS bookings, sum(price) AS total_price, count(rating) AS rated, avg(rating) AS avg_rating
+FROM ({BUILD_MART_SQL}) GROUP BY type, location
+"""
+
+TOP_LOCATIONS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, location) AS rank, location, count(*) AS bookings
+  FROM ({BUILD_MART_SQL}) GROUP BY location
+) WHERE rank <= 10
+"""
+
+# Exact values the approximate jobs estimate.
+PRICE_QUANTILE_RANKS_SQL = f"""
+SELECT type, price, row_number() OVER (PARTITION BY type ORDER BY price) AS rank, count(*) OVER (PARTITION BY type) AS rows
+FROM ({BUILD_MART_SQL})
+"""
+
+LOCATION_SHARES_SQL = f"""
+SELECT location, count(*) AS bookings, count(*) / sum(count(*)) OVER () AS share FROM ({BUILD_MART_SQL}) GROUP BY location
+"""
+
+DISTINCT_VENUES_PER_LOCATION_SQL = f"""
+SELECT location, count(DISTINCT name) AS venues FROM ({BUILD_STAGING_SQL}) GROUP BY location
+"""

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from quayside.config import STAGING_COLUMNS, STAGING_ORDER
 from quayside.functions import try_int
 from quayside.operators.dedup import latest_per_key
-from quayside.plans.staging import ROW_IDENTITY, build_staging, clean_raw
+from quayside.plans.staging import (
+    BUILD_STAGING_SQL,
+    COMMITTED_RAW_SQL,
+    INT_SQL,
+    READ_COMMITTED_RAW_SQL,
+    ROW_IDENTITY,
+    build_staging,
+    clean_raw,
+)
 
 KEY = "booking_id"
 VALUE_COLUMNS = [c for c in STAGING_COLUMNS if c != KEY]
@@ -143,3 +151,76 @@ def staging_replay_by_batch(committed_raw: DataFrame) -> DataFrame:
 def non_numeric_id_rows(committed_distinct: DataFrame) -> DataFrame:
     """Committed raw rows whose booking id does not parse as an integer."""
     return committed_distinct.filter(try_int(KEY).isNull()).select(KEY, "source_file", "src_pos", "batch_id", "loaded_at")
+
+
+# --- DuckDB statements of the same rules, over the snapshot tables as views (used by the tests) ---
+
+_AS_OF_FILTER = " AND loaded_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+
+STAGING_AS_OF_SQL = BUILD_STAGING_SQL.replace(COMMITTED_RAW_SQL, COMMITTED_RAW_SQL + _AS_OF_FILTER)
+
+_DIFFERS = " OR ".join(f"c.{c} IS DISTINCT FROM a.{c}" for c in VALUE_COLUMNS)
+
+STAGING_CHANGE_SET_SQL = f"""
+WITH a AS ({STAGING_AS_OF_SQL}), c AS ({BUILD_STAGING_SQL})
+SELECT c.booking_id, CASE WHEN a.loaded_at IS NULL THEN 'insert' ELSE 'update' END AS change_type,
+       c.type, c.location, c.name, c.category, c.rating, c.price, c.loaded_at, c.source_file
+FROM c LEFT JOIN a ON c.booking_id IS NOT DISTINCT FROM a.booking_id
+WHERE a.loaded_at IS NULL OR {_DIFFERS}
+"""
+
+_CLEANED_DISTINCT_SQL = f"""
+SELECT {INT_SQL.format("booking_id")} AS booking_id, COALESCE(lower(type), 'unknown') AS type,
+       COALESCE(location, 'unknown') AS location, name, category,
+       CASE WHEN regexp_matches(rating, '[dDfF]\\s*$') THEN NULL ELSE TRY_CAST(trim(rating) AS DOUBLE) END AS rating,
+       GREATEST(COALESCE({INT_SQL.format("price")}, 0), 0) AS price, loaded_at, source_file, src_pos, batch_id
+FROM ({READ_COMMITTED_RAW_SQL})
+"""
+
+STAGING_LINEAGE_SQL = f"""
+SELECT booking_id, source_file, src_pos, batch_id, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY booking_id
+             ORDER BY loaded_at DESC, source_file DESC, src_pos DESC, batch_id DESC) AS rn,
+         count(*) OVER (PARTITION BY booking_id) AS versions
+  FROM ({_CLEANED_DISTINCT_SQL})
+) WHERE rn = 1
+"""
+
+BOOKING_CHANGE_HISTORY_SQL = f"""
+SELECT booking_id,
+  row_number() OVER w AS version, type, location, rating, price, source_file,
+  loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to, lead(src_pos) OVER w IS NULL AS is_current
+FROM ({_CLEANED_DISTINCT_SQL})
+WINDOW w AS (PARTITION BY booking_id ORDER BY loaded_at, source_file, src_pos, batch_id)
+"""
+
+_SNAPSHOT_DIFFERS = " OR ".join(f"s.{c} IS DISTINCT FROM p.{c}" for c in VALUE_COLUMNS)
+
+STAGING_REPLAY_BY_BATCH_SQL = f"""
+WITH c AS ({_CLEANED_DISTINCT_SQL}),
+b AS (SELECT batch_id, min(loaded_at) AS l, row_number() OVER (ORDER BY min(loaded_at), batch_id) AS seq
+      FROM c GROUP BY batch_id),
+cs AS (SELECT c.*, b.seq FROM c JOIN b USING (batch_id)),
+snap AS (SELECT b.seq AS at_seq, cs.*, row_number() OVER (PARTITION BY b.seq, cs.booking_id
+           ORDER BY cs.loaded_at DESC, cs.source_file DESC, cs.src_pos DESC, cs.batch_id DESC) AS rn
+         FROM b JOIN cs ON cs.seq <= b.seq),
+st AS (SELECT * FROM snap WHERE rn = 1)
+SELECT b.batch_id, b.l AS loaded_at,
+  (SELECT count(*) FROM st s WHERE s.at_seq = b.seq AND NOT EXISTS (
+      SELECT 1 FROM st p WHERE p.at_seq = b.seq - 1 AND p.booking_id IS NOT DISTINCT FROM s.booking_id)) AS inserted,
+  (SELECT count(*) FROM st s JOIN st p ON p.at_seq = b.seq - 1 AND p.booking_id IS NOT DISTINCT FROM s.booking_id
+      WHERE s.at_seq = b.seq AND ({_SNAPSHOT_DIFFERS})) AS updated,
+  (SELECT count(*) FROM st s WHERE s.at_seq = b.seq) AS staging_rows
+FROM b
+"""
+
+QUARANTINE_NON_NUMERIC_IDS_SQL = f"""
+SELECT booking_id, source_file, src_pos, batch_id, loaded_at FROM ({READ_COMMITTED_RAW_SQL})
+WHERE {INT_SQL.format("booking_id")} IS NULL
+"""
+
+RANK_BY_KEY_SQL = """
+SELECT booking_id, source_file, src_pos, batch_id, loaded_at,
+  row_number() OVER (PARTITION BY booking_id ORDER BY loaded_at DESC, source_file DESC, src_pos DESC, batch_id DESC) AS row_num
+FROM raw_bookings
+"""

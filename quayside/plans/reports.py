@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.config import APPROVED_TYPES, BUSINESS_COLUMNS, DUPLICATE, INVALID, UNKNOWN, VALID
 from quayside.functions import out_of_range, try_float, try_int
 from quayside.operators.profiling import approx_distinct_profile, column_profile, value_failures
+from quayside.plans.staging import COMMITTED_RAW_SQL, DBL_SQL, INT_SQL, READ_COMMITTED_RAW_SQL
 
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
@@ -164,3 +165,114 @@ def file_arrival_latency(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def approx_distinct_ids(committed: DataFrame, rsd: float = 0.005) -> DataFrame:
     """One row: a HyperLogLog++ estimate of distinct non-NULL integer booking ids."""
     return committed.agg(F.approx_count_distinct(try_int("booking_id"), rsd).cast("double").alias("distinct_ids"))
+
+
+# --- DuckDB statements of the same reports, over the snapshot tables as views (used by the tests) ---
+
+_APPROVED = "('attraction', 'hotel', 'restaurant', 'flight', 'unknown')"
+
+COLUMN_PROFILE_SQL = """
+SELECT 'booking_id' AS column_name, count(*) AS rows, count(*) FILTER (WHERE booking_id IS NULL) AS null_rows, count(*) FILTER (WHERE booking_id = '') AS empty_rows, count(DISTINCT booking_id) AS distinct_values, max(length(booking_id)) AS max_length FROM raw_bookings
+UNION ALL SELECT 'type' AS column_name, count(*) AS rows, count(*) FILTER (WHERE type IS NULL) AS null_rows, count(*) FILTER (WHERE type = '') AS empty_rows, count(DISTINCT type) AS distinct_values, max(length(type)) AS max_length FROM raw_bookings
+UNION ALL SELECT 'location' AS column_name, count(*) AS rows, count(*) FILTER (WHERE location IS NULL) AS null_rows, count(*) FILTER (WHERE location = '') AS empty_rows, count(DISTINCT location) AS distinct_values, max(length(location)) AS max_length FROM raw_bookings
+UNION ALL SELECT 'name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE name IS NULL) AS null_rows, count(*) FILTER (WHERE name = '') AS empty_rows, count(DISTINCT name) AS distinct_values, max(length(name)) AS max_length FROM raw_bookings
+UNION ALL SELECT 'category' AS column_name, count(*) AS rows, count(*) FILTER (WHERE category IS NULL) AS null_rows, count(*) FILTER (WHERE category = '') AS empty_rows, count(DISTINCT category) AS distinct_values, max(length(category)) AS max_length FROM raw_bookings
+UNION ALL SELECT 'rating' AS column_name, count(*) AS rows, count(*) FILTER (WHERE rating IS NULL) AS null_rows, count(*) FILTER (WHERE rating = '') AS empty_rows, count(DISTINCT rating) AS distinct_values, max(length(rating)) AS max_length FROM raw_bookings
+UNION ALL SELECT 'price' AS column_name, count(*) AS rows, count(*) FILTER (WHERE price IS NULL) AS null_rows, count(*) FILTER (WHERE price = '') AS empty_rows, count(DISTINCT price) AS distinct_values, max(length(price)) AS max_length FROM raw_bookings
+"""
+
+CAST_FAILURE_REPORT_SQL = f"""
+SELECT column_name, value, count(*) AS rows FROM (
+  SELECT 'booking_id' AS column_name, booking_id AS value FROM raw_bookings
+    WHERE booking_id IS NOT NULL AND {INT_SQL.format("booking_id")} IS NULL
+  UNION ALL SELECT 'price', price FROM raw_bookings WHERE price IS NOT NULL AND {INT_SQL.format("price")} IS NULL
+  UNION ALL SELECT 'rating', rating FROM raw_bookings WHERE rating IS NOT NULL AND {DBL_SQL.format("rating")} IS NULL
+) GROUP BY column_name, value
+"""
+
+PER_FILE_QUALITY_SQL = f"""
+SELECT source_file, count(*) AS rows,
+  count(*) FILTER (WHERE {INT_SQL.format("booking_id")} IS NULL) AS bad_id_rows,
+  count(*) FILTER (WHERE {DBL_SQL.format("rating")} IS NULL) AS null_rating_rows,
+  count(*) FILTER (WHERE {DBL_SQL.format("rating")} < 0 OR {DBL_SQL.format("rating")} > 5
+                   OR isnan({DBL_SQL.format("rating")})) AS out_of_range_rating_rows,
+  count(*) FILTER (WHERE price IS NOT NULL AND {INT_SQL.format("price")} IS NULL) AS bad_price_rows,
+  count(*) FILTER (WHERE {INT_SQL.format("price")} < 0) AS negative_price_rows,
+  count(*) FILTER (WHERE type IS NULL) AS unknown_type_rows,
+  count(*) FILTER (WHERE lower(type) IS NOT NULL AND lower(type) NOT IN {_APPROVED}) AS unapproved_type_rows
+FROM ({READ_COMMITTED_RAW_SQL}) GROUP BY source_file
+"""
+
+TYPE_NORMALIZATION_REPORT_SQL = f"""
+SELECT type AS raw_type, COALESCE(lower(type), 'unknown') AS staged_type,
+       COALESCE(lower(type), 'unknown') IN {_APPROVED} AS accepted, count(*) AS rows
+FROM ({READ_COMMITTED_RAW_SQL}) GROUP BY type
+"""
+
+ID_NORMALIZATION_COLLISIONS_SQL = f"""
+SELECT booking_id, id_texts, len(id_texts) AS texts FROM (
+  SELECT {INT_SQL.format("booking_id")} AS booking_id, list_sort(list(DISTINCT booking_id)) AS id_texts
+  FROM ({READ_COMMITTED_RAW_SQL}) GROUP BY 1
+) WHERE len(id_texts) >= 2
+"""
+
+_ROUTED_SQL = """
+SELECT source_file, loaded_at, batch_id, 'valid' AS route FROM raw_bookings
+UNION ALL SELECT source_file, loaded_at, batch_id, route FROM raw_rejects
+"""
+
+LOAD_VOLUME_BY_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS load_date,
+  count(*) FILTER (WHERE route = 'valid') AS valid_rows,
+  count(*) FILTER (WHERE route = 'duplicate') AS duplicate_rows,
+  count(*) FILTER (WHERE route = 'invalid') AS invalid_rows,
+  count(DISTINCT source_file) AS files
+FROM ({_ROUTED_SQL}) GROUP BY 1
+"""
+
+PER_BATCH_QUALITY_TREND_SQL = f"""
+SELECT batch_id, min(loaded_at) AS loaded_at,
+  batch_id IN (SELECT batch_id FROM processed_files WHERE batch_id IS NOT NULL) AS committed,
+  count(DISTINCT source_file) AS files,
+  count(*) FILTER (WHERE route = 'valid') AS valid_rows,
+  count(*) FILTER (WHERE route = 'duplicate') AS duplicate_rows,
+  count(*) FILTER (WHERE route = 'invalid') AS invalid_rows
+FROM ({_ROUTED_SQL}) GROUP BY batch_id
+"""
+
+LEDGER_RECONCILIATION_SQL = f"""
+WITH r AS (SELECT * FROM ({_ROUTED_SQL}) WHERE batch_id IS NOT NULL),
+l AS (SELECT DISTINCT batch_id, filename FROM processed_files WHERE batch_id IS NOT NULL),
+ids AS (SELECT batch_id FROM r UNION SELECT batch_id FROM l),
+agg AS (
+  SELECT ids.batch_id,
+    (SELECT count(*) FROM l WHERE l.batch_id = ids.batch_id) AS ledger_files,
+    (SELECT count(DISTINCT source_file) FROM r WHERE r.batch_id = ids.batch_id) AS loaded_files,
+    (SELECT count(*) FROM r WHERE r.batch_id = ids.batch_id) AS raw_rows,
+    (SELECT count(DISTINCT source_file) FROM r WHERE r.batch_id = ids.batch_id
+       AND NOT EXISTS (SELECT 1 FROM l WHERE l.batch_id = r.batch_id AND l.filename = r.source_file)) AS missing_files
+  FROM ids
+)
+SELECT *, CASE WHEN raw_rows = 0 THEN 'ledger_only' WHEN ledger_files = 0 THEN 'uncommitted'
+               WHEN missing_files > 0 THEN 'partial' ELSE 'committed' END AS status
+FROM agg
+"""
+
+LEDGER_DUPLICATE_RECORDS_SQL = """
+SELECT filename, count(*) AS times_recorded, count(DISTINCT batch_id) AS batches,
+       min(processed_at) AS first_at, max(processed_at) AS last_at
+FROM processed_files GROUP BY filename HAVING count(*) >= 2
+"""
+
+FILE_ARRIVAL_LATENCY_SQL = """
+WITH p AS (SELECT filename, min(processed_at) AS first_processed_at, count(*) AS times_recorded
+           FROM processed_files GROUP BY filename)
+SELECT l.file_path, l.modified_at, p.first_processed_at, p.times_recorded,
+       epoch(date_trunc('second', p.first_processed_at))::BIGINT - epoch(date_trunc('second', l.modified_at))::BIGINT AS delay_seconds,
+       l.modified_at > p.first_processed_at AS rewritten_after_load
+FROM landing_listing l JOIN p ON p.filename = l.file_path
+"""
+
+APPROX_DISTINCT_BOOKINGS_SQL = f"""
+SELECT count(DISTINCT {INT_SQL.format("booking_id")})::DOUBLE AS distinct_ids FROM ({COMMITTED_RAW_SQL})
+"""

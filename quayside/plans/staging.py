@@ -102,23 +102,48 @@ def build_mart(staging: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statement of the same staging rules over a view ``committed_raw``, used by the tests.
-STAGING_SQL = """
-WITH cleaned AS (
-  SELECT
-    TRY_CAST(TRY_CAST(trim(booking_id) AS DECIMAL(38,0)) AS BIGINT) AS booking_id,
-    COALESCE(lower(type), 'unknown') AS type,
-    COALESCE(location, 'unknown') AS location,
-    name, category,
-    CASE WHEN regexp_matches(rating, '[dDfF]\\s*$') THEN NULL ELSE TRY_CAST(trim(rating) AS DOUBLE) END AS rating,
-    GREATEST(COALESCE(TRY_CAST(TRY_CAST(trim(price) AS DECIMAL(38,0)) AS BIGINT), 0), 0) AS price,
-    loaded_at, source_file, src_pos, batch_id
-  FROM committed_raw
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY booking_id
-      ORDER BY loaded_at DESC, source_file DESC, src_pos DESC, batch_id DESC) AS rn
-  FROM cleaned
+# --- DuckDB statements of the same rules, over the snapshot tables as views (used by the tests) ---
+
+# Raw text to integer and to double, as try_int / try_float.
+INT_SQL = "TRY_CAST(TRY_CAST(trim({0}) AS DECIMAL(38,0)) AS BIGINT)"
+DBL_SQL = "CASE WHEN regexp_matches({0}, '[dDfF]\\s*$') THEN NULL ELSE TRY_CAST(trim({0}) AS DOUBLE) END"
+
+COMMITTED_RAW_SQL = (
+    "SELECT * FROM raw_bookings WHERE batch_id IN (SELECT batch_id FROM processed_files WHERE batch_id IS NOT NULL)"
 )
+
+READ_COMMITTED_RAW_SQL = f"SELECT DISTINCT * FROM ({COMMITTED_RAW_SQL})"
+
+CLEANED_RAW_SQL = f"""
+SELECT {INT_SQL.format("booking_id")} AS booking_id,
+       COALESCE(lower(type), 'unknown') AS type,
+       COALESCE(location, 'unknown') AS location,
+       name, category,
+       {DBL_SQL.format("rating")} AS rating,
+       COALESCE({INT_SQL.format("price")}, 0) AS price,
+       loaded_at, source_file, src_pos, batch_id
+FROM ({COMMITTED_RAW_SQL})
+"""
+
+RANKED_STAGING_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY booking_id
+    ORDER BY loaded_at DESC, source_file DESC, src_pos DESC, batch_id DESC) AS rn
+FROM ({CLEANED_RAW_SQL})
+"""
+
+BUILD_STAGING_SQL = f"""
+SELECT booking_id, type, location, name, category, rating, GREATEST(price, 0) AS price, loaded_at, source_file
+FROM ({RANKED_STAGING_SQL}) WHERE rn = 1
+"""
+
+BUILD_STAGING_AUDIT_SQL = f"""
 SELECT booking_id, type, location, name, category, rating, price, loaded_at, source_file
-FROM ranked WHERE rn = 1
+FROM ({RANKED_STAGING_SQL}) WHERE rn > 1
+"""
+
+BUILD_MART_SQL = f"""
+SELECT booking_id, type, location, name, category,
+       CASE WHEN rating >= 0 AND rating <= 5 AND NOT isnan(rating) THEN rating END AS rating,
+       GREATEST(price, 0) AS price, loaded_at, source_file
+FROM ({BUILD_STAGING_SQL}) WHERE type <> 'unknown'
 """

@@ -194,3 +194,54 @@ def read_parquet_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# --- DuckDB statements of the same rules, over the snapshot tables as views (used by the tests) ---
+
+# Loadable documents and their records. DuckDB keeps a number's spelling as written ('62.90')
+# where Spark writes the value's own spelling ('62.9'); both read back to the same number.
+LOADABLE_DOCUMENTS_SQL = """
+SELECT file_path, body FROM landing_json
+WHERE body <> '' AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.bookings') = 'ARRAY'
+"""
+
+JSON_ELEMENTS_SQL = f"""
+SELECT file_path AS source_file, unnest(range(len(arr))) AS src_pos, unnest(arr) AS e
+FROM (SELECT file_path, json_extract(body, '$.bookings[*]') AS arr FROM ({LOADABLE_DOCUMENTS_SQL}))
+"""
+
+SCAN_JSON_BOOKINGS_SQL = f"""
+SELECT source_file, src_pos,
+  json_extract_string(e, '$.booking_id') AS booking_id, json_extract_string(e, '$.type') AS type,
+  json_extract_string(e, '$.location') AS location,
+  CASE WHEN json_type(e, '$.metadata') = 'OBJECT' THEN json_extract_string(e, '$.metadata.name') END AS name,
+  CASE WHEN json_type(e, '$.metadata') = 'OBJECT' THEN json_extract_string(e, '$.metadata.category') END AS category,
+  CASE WHEN json_type(e, '$.metadata') = 'OBJECT' THEN json_extract_string(e, '$.metadata.rating') END AS rating,
+  CASE WHEN json_type(e, '$.metadata') = 'OBJECT' THEN json_extract_string(e, '$.metadata.price') END AS price
+FROM ({JSON_ELEMENTS_SQL})
+"""
+
+SCAN_PARQUET_BOOKINGS_SQL = """
+SELECT file_path AS source_file, row_index AS src_pos, CAST(booking_id AS VARCHAR) AS booking_id, type, location,
+       name, category, CAST(rating AS VARCHAR) AS rating, CAST(price AS VARCHAR) AS price
+FROM landing_rows
+"""
+
+LIST_NEW_FILES_SQL = """
+SELECT file_path, CASE WHEN suffix(file_path, '.json') THEN 'json' ELSE 'parquet' END AS format, modified_at
+FROM landing_listing
+WHERE starts_with(file_path, '/data/landing/')
+  AND NOT contains(substr(file_path, 15), '/')
+  AND (suffix(file_path, '.json') OR suffix(file_path, '.parquet'))
+  AND NOT starts_with(substr(file_path, 15), '_') AND NOT starts_with(substr(file_path, 15), '.')
+  AND file_path NOT IN (SELECT filename FROM processed_files)
+"""
+
+REJECT_MALFORMED_FILES_SQL = f"""
+SELECT j.file_path,
+  CASE WHEN j.body = '' THEN 'empty_file'
+       WHEN NOT json_valid(j.body) THEN 'malformed'
+       ELSE 'no_bookings_array' END AS reason
+FROM landing_json j JOIN ({LIST_NEW_FILES_SQL}) n ON n.file_path = j.file_path AND n.format = 'json'
+WHERE j.file_path NOT IN (SELECT file_path FROM ({LOADABLE_DOCUMENTS_SQL}))
+"""
