@@ -2,8 +2,8 @@
 
 Exact profiles unpivot the columns into ``(column_name, value)`` pairs and count them with a
 map-side-combined aggregate, so a value that fills a third of the table costs one partial row per
-task rather than one hot reducer. Approximate profiles use HyperLogLog++ sketches, a single pass
-with a fixed-size state per column.
+task rather than one hot reducer. Approximate profiles use HyperLogLog sketches (Apache
+DataSketches, built into Spark): a single pass with a fixed-size, mergeable state per column.
 """
 
 from __future__ import annotations
@@ -32,9 +32,21 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_distinct_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Per column: approx_distinct, a HyperLogLog++ estimate of distinct non-NULL values."""
-    agg = df.agg(*[F.approx_count_distinct(F.col(c).cast("string"), rsd).cast("double").alias(c) for c in columns])
+def approx_distinct(c: Column, lg_k: int = 14, text: bool = True) -> Column:
+    """HyperLogLog estimate of distinct non-NULL values of ``c``.
+
+    ``lg_k`` sets the sketch size (2^lg_k buckets): 12 gives about 1.6% relative standard error,
+    14 about 0.8%, 16 about 0.4%. Small counts are kept exactly in the sketch's list mode.
+    The sketch ignores empty strings, so ``text`` values get a one-character prefix first: the
+    empty string still counts as a value, distinct texts stay distinct and NULL stays NULL.
+    """
+    value = F.concat(F.lit("~"), c) if text else c
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
+
+
+def approx_distinct_profile(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
+    """Per column: approx_distinct, a sketch estimate of distinct non-NULL values (compared as text)."""
+    agg = df.agg(*[approx_distinct(F.col(c).cast("string"), lg_k).alias(c) for c in columns])
     return agg.unpivot([], list(columns), "column_name", "approx_distinct")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.profiling import approx_distinct
 from quayside.plans.staging import BUILD_MART_SQL, BUILD_STAGING_SQL
 from quayside.sources.landing import JSON_ELEMENTS_SQL, SCAN_JSON_BOOKINGS_SQL, classify_documents
 
@@ -140,9 +141,9 @@ def approx_top_locations(mart: DataFrame, share: float = 0.0075) -> DataFrame:
     )
 
 
-def approx_distinct_venues(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per location: HyperLogLog++ estimate of distinct non-NULL venue names."""
-    return staging.groupBy("location").agg(F.approx_count_distinct("name", rsd).cast("double").alias("approx_venues"))
+def approx_distinct_venues(staging: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per location: HyperLogLog estimate of distinct non-NULL venue names (exact for small counts)."""
+    return staging.groupBy("location").agg(approx_distinct(F.col("name"), lg_k).alias("approx_venues"))
 
 
 # --- DuckDB statements of the same results, over the snapshot tables as views (used by the tests) ---

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import APPROVED_TYPES, BUSINESS_COLUMNS, DUPLICATE, INVALID, UNKNOWN, VALID
 from quayside.functions import out_of_range, try_float, try_int
-from quayside.operators.profiling import approx_distinct_profile, column_profile, value_failures
+from quayside.operators.profiling import approx_distinct, approx_distinct_profile, column_profile, value_failures
 from quayside.plans.staging import COMMITTED_RAW_SQL, DBL_SQL, INT_SQL, READ_COMMITTED_RAW_SQL
 
 
@@ -162,9 +162,9 @@ def file_arrival_latency(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_ids(committed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row: a HyperLogLog++ estimate of distinct non-NULL integer booking ids."""
-    return committed.agg(F.approx_count_distinct(try_int("booking_id"), rsd).cast("double").alias("distinct_ids"))
+def approx_distinct_ids(committed: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One row: a HyperLogLog estimate of distinct non-NULL integer booking ids (about 0.4% error)."""
+    return committed.agg(approx_distinct(try_int("booking_id"), lg_k, text=False).alias("distinct_ids"))
 
 
 # --- DuckDB statements of the same reports, over the snapshot tables as views (used by the tests) ---
