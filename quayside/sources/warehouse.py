@@ -8,6 +8,8 @@ Layout under ``root``:
 * ``raw/processed_files`` — the file ledger ``(filename, batch_id, processed_at)``, appended after the
   raw rows of a load. It is the commit record: raw rows count only if their batch is in it.
 * ``raw/rejected_files`` — quarantine list of landed files a load refused, with the reason.
+* ``raw/load_manifest`` — one row per accepted file of a load: its listed modification time and
+  record counts per route. Written before the ledger, so it counts only for committed batches.
 * ``<layer>/<table>/<version>`` — tables replaced in full (staging, mart, quality report). Each
   replacement writes a new version folder and then appends one row to ``_commits``; readers take the
   latest committed version, so they see the old or the new content, never a mix.
@@ -36,6 +38,17 @@ REJECTED_SCHEMA = T.StructType(
         T.StructField("detected_at", T.TimestampType()),
     ]
 )
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("valid_rows", T.LongType()),
+        T.StructField("duplicate_rows", T.LongType()),
+        T.StructField("invalid_rows", T.LongType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
 COMMITS_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -85,6 +98,10 @@ class Warehouse:
     def rejected_path(self) -> str:
         return f"{self.root}/raw/rejected_files"
 
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/raw/load_manifest"
+
     @property
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
@@ -97,6 +114,7 @@ class Warehouse:
         empty([], RECORDS_SCHEMA).write.mode("append").partitionBy("route", "batch_id").parquet(self.records_path)
         empty([], LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
         empty([], REJECTED_SCHEMA).write.mode("append").parquet(self.rejected_path)
+        empty([], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
         empty([], COMMITS_SCHEMA).write.mode("append").parquet(self.commits_path)
         return self
 
@@ -157,6 +175,13 @@ class Warehouse:
             "file_path", "reason", F.lit(batch_id).alias("batch_id"), F.lit(detected_at).cast("timestamp").alias("detected_at")
         ).coalesce(1).write.mode("append").parquet(self.rejected_path)
 
+    def record_manifest(self, manifest: DataFrame) -> None:
+        manifest.select(*MANIFEST_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def load_manifest(self) -> DataFrame:
+        """Per-file load counts of committed batches."""
+        return self.committed(self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path))
+
     # --- tables replaced in full ----------------------------------------------------------------
 
     def replace_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
