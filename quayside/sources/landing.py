@@ -165,7 +165,7 @@ def read_json_bodies(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     if not paths:
         return spark.createDataFrame([], "file_path STRING, body STRING")
-    return spark.read.option("wholetext", True).text(paths).select(
+    return spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")
     )
 
