@@ -42,7 +42,7 @@ from quayside.sources.landing import (
 from quayside.sources.tables import open_landing, open_warehouse, table
 from quayside.sources.warehouse import MART_TABLE, QUALITY_TABLE, QUARANTINE_TABLE, STAGING_TABLE, Warehouse
 
-# Reference moment for the point-in-time jobs.
+# Cut-off moment for the point-in-time jobs (staging as of, change set, incremental upsert).
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -369,7 +369,7 @@ def staging_change_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores staging as of the reference moment, then upserts the rows committed after it."""
+    """Stores staging as of the cut-off moment, then upserts the rows committed after it."""
     rows = committed_raw(spark, folder)
     wh = open_warehouse(spark, folder)
     as_of = F.lit(AS_OF).cast("timestamp")

@@ -1,10 +1,11 @@
 """Keep-one-per-key operators.
 
-``rank_by_key`` numbers rows with a window, for callers that need every rank. The other operators
-avoid a window on purpose: a window sends every row of a key to one task, and a single hot key (for
-example the NULL id every unparseable id collapses into) can hold a large share of all rows. They use
-aggregations instead, which Spark combines on the map side before the shuffle, followed by joins on
-a near-unique row identity.
+None of them uses a window keyed on the key alone: a window sends every row of a key to one task,
+and a single hot key (for example the NULL id every unparseable id collapses into) can hold a large
+share of all rows. Keep-one operators use aggregations, which Spark combines on the map side before
+the shuffle, followed by joins on a near-unique row identity. ``rank_by_key`` range-partitions on
+(key, order) so a hot key spans several tasks, numbers rows inside each task, and adds the counts of
+the key's rows in earlier tasks, taken from a small per-(task, key) aggregate.
 """
 
 from __future__ import annotations
@@ -14,16 +15,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import checkpoint_root
+
 
 def rank_by_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_num", descending: bool = True
 ) -> DataFrame:
     """Adds ``name``: the 1-based rank of each row among rows with equal ``keys`` (NULLs together).
 
-    Rows are ordered by ``order``, descending by default. Nothing is removed.
+    Rows are ordered by ``order``, descending by default. Nothing is removed. Rows tied on
+    ``keys`` and ``order`` take consecutive numbers in either order.
+
+    Plan: one range shuffle on (keys, order), so a key with many rows is split across tasks in
+    order; a position per row from the sorted partition; a per-(partition, key) count and first
+    position (map-side combined, at most one row per key per task); the running count of earlier
+    partitions per key (a window over that small table, whose groups hold at most one row per
+    partition); and a join back on (partition, key). The numbered frame is checkpointed to the
+    shared checkpoint folder so positions stay fixed if an executor is lost.
     """
-    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*sort)))
+    checkpoint_root(df.sparkSession)
+    direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
+    sort = [F.col(k).asc() for k in keys] + [direction(c) for c in order]
+    numbered = (
+        df.repartitionByRange(*sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    per_part = numbered.groupBy("_part", *keys).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_k_part"), "_first", "_before"
+    )
+    cond = numbered["_part"] == offsets["_k_part"]
+    for k in keys:
+        cond = cond & numbered[k].eqNullSafe(offsets[f"_k_{k}"])
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return numbered.join(offsets, cond).select(*df.columns, rank.alias(name))
 
 
 def _order_struct(order: Sequence[str], payload: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import STAGING_COLUMNS, STAGING_ORDER
 from quayside.functions import try_int
-from quayside.operators.dedup import latest_per_key
+from quayside.operators.dedup import latest_per_key, rank_by_key
 from quayside.plans.staging import (
     BUILD_STAGING_SQL,
     COMMITTED_RAW_SQL,
@@ -96,18 +96,23 @@ def staging_lineage(committed_raw: DataFrame) -> DataFrame:
 def booking_change_history(committed_raw: DataFrame) -> DataFrame:
     """Every committed version of each booking with its validity interval.
 
-    Versions of an id are numbered in ascending staging order; valid_to is the next version's
-    load time, NULL for the current (last) one.
+    Versions of an id are numbered in ascending staging order with :func:`rank_by_key`, which
+    spreads a hot id (such as the NULL id) over several tasks. valid_to, the next version's load
+    time, comes from a join on (id, version), a unique key, rather than a window over the id.
     """
     cleaned = clean_raw(committed_raw.dropDuplicates(ROW_IDENTITY))
-    w = Window.partitionBy(KEY).orderBy(*[F.col(c).asc() for c in STAGING_ORDER])
-    return cleaned.select(
+    versions = rank_by_key(cleaned, [KEY], STAGING_ORDER, name="version", descending=False)
+    following = versions.select(
+        F.col(KEY).alias("_next_id"), (F.col("version") - 1).alias("_next_version"), F.col("loaded_at").alias("valid_to")
+    )
+    cond = versions[KEY].eqNullSafe(following["_next_id"]) & (versions["version"] == following["_next_version"])
+    return versions.join(following, cond, "left").select(
         KEY,
-        F.row_number().over(w).cast("int").alias("version"),
+        F.col("version").cast("int").alias("version"),
         "type", "location", "rating", "price", "source_file",
         F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w).alias("valid_to"),
-        F.lead("src_pos").over(w).isNull().alias("is_current"),
+        "valid_to",
+        F.col("_next_version").isNull().alias("is_current"),
     )
 
 
