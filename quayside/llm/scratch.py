@@ -1,0 +1,18 @@
+"""Cutting lineage: intermediate tables written to the shared checkpoint folder and read back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quayside.session import scratch_path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` once as Parquet in a new shared folder and returns the stored table.
+
+    Later steps read the stored rows instead of computing them again, also after an executor is
+    lost, and row numbers or Python results in them stay fixed.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
