@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Before a single space between two other characters, so that the space stays with what follows.
 SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-CACHED_STRETCHES, CACHED_LENGTH = 400_000, 40
+CACHED_STRETCHES, CACHED_LENGTH = 200_000, 40
 #: Stands between pre-tokens; no byte is written as this character.
 GAP = "\u0400"
 
@@ -141,6 +142,7 @@ class ByteBpe:
         return b"".join(map(self.vocabulary.__getitem__, ids))
 
 
+#: The codec a Python worker used last, kept across tasks.
 _loaded: dict[tuple[int, str], ByteBpe] = {}
 
 
@@ -151,10 +153,11 @@ class BpeColumns:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None, pattern: str = PRE_TOKENS):
-        sent = spark.sparkContext.broadcast(read_ranks(rank_file or default_rank_file()))
+        vocabulary = read_ranks(rank_file or default_rank_file())
+        sent = spark.sparkContext.broadcast(vocabulary)
+        key = xxhash.xxh64_intdigest(b"\n".join(vocabulary)), pattern
 
         def codec() -> ByteBpe:
-            key = id(sent.value), pattern
             if key not in _loaded:
                 _loaded.clear()
                 _loaded[key] = ByteBpe(sent.value, pattern)

@@ -136,7 +136,7 @@ def find_benchmark_items(
     item_text_col: str = "text",
     window_words: int = WINDOW_WORDS,
 ) -> DataFrame:
-    """Adds the struct ``found`` to ``df``: ``n_words``, ``n_hit`` and ``item_ids``.
+    """Adds (or replaces) the struct ``found`` in ``df``: ``n_words``, ``n_hit`` and ``item_ids``.
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window, ``item_ids`` are the
     items with occurring windows as sorted, distinct strings. An item of fewer than ``window_words``
@@ -161,7 +161,7 @@ def find_benchmark_items(
         n_hit.cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.concat(*[s["items"] for s in scans]))).alias("item_ids"),
     )
-    renamed = [F.col(f"c{k}").alias(c) for k, c in enumerate(columns)]
+    renamed = [F.col(f"c{k}").alias(c) for k, c in enumerate(columns) if c != "found"]
     return plain.select(*renamed, found.alias("found"))
 
 
@@ -190,5 +190,6 @@ def _covered(spans: list[Column]) -> Column:
 
 def drop_contaminated(df: DataFrame, text_col: str, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``df`` whose text holds no window of the benchmark. Wordless texts stay."""
-    checked = find_benchmark_items(df, text_col, benchmark, **options)
-    return checked.where(F.col("found.n_hit") == 0).select(*[F.col(f"`{c}`") for c in df.columns])
+    plain = df.toDF(*[f"d{k}" for k in range(len(df.columns))])
+    checked = find_benchmark_items(plain, f"d{df.columns.index(text_col)}", benchmark, **options)
+    return checked.where(F.col("found.n_hit") == 0).select(*plain.columns).toDF(*df.columns)

@@ -138,7 +138,7 @@ def text_blocks(html: str | None) -> list[tuple[str, list[int]]]:
 
 
 def extract_main_text(df: DataFrame, html_col: str, url_col: str) -> DataFrame:
-    """Adds ``text`` to ``df`` in place of the html: its blocks in page order, joined by a blank line.
+    """Puts ``text`` in place of the html (and of any earlier ``text``): its blocks in page order, joined by a blank line.
 
     Character references are decoded and white space inside a block becomes one space. A subtree is
     dropped if it recurs on ``TEMPLATE_SHARE`` of the host's different pages and on at least
@@ -146,7 +146,7 @@ def extract_main_text(df: DataFrame, html_col: str, url_col: str) -> DataFrame:
     without text give an empty text. Pages with a NULL or unreadable URL count as one host. Repeated
     pages are counted once and all returned; an empty table gives an empty result.
     """
-    columns = [c for c in df.columns if c != html_col]
+    columns = [c for c in df.columns if c not in (html_col, "text")]
     kept = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(columns)]
 
     @F.pandas_udf("array<struct<text:string,around:array<bigint>>>")

@@ -66,7 +66,7 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Da
 
 
 def assign_shards(df: DataFrame, size_col: str, keys: list[str], shards: int, map_folder: str) -> DataFrame:
-    """Adds ``shard``, ``virtual_slot`` and ``place``, the row's number within its shard from 0.
+    """Adds (or replaces) ``shard``, ``virtual_slot`` and ``place``, the row's number within its shard from 0.
 
     Shards have near-equal sums of ``size_col`` as long as no single slot outweighs a shard. The map
     is stored in ``map_folder``: version 0 deals the slots out in turn, version 1 is balanced for
@@ -74,6 +74,8 @@ def assign_shards(df: DataFrame, size_col: str, keys: list[str], shards: int, ma
     nothing. Equal keys share a slot, repeated rows included, so pick keys that tell records apart.
     """
     spark = df.sparkSession
+    kept = [c for c in df.columns if c not in ("shard", "virtual_slot", "place")]
+    df = df.select(*kept)
     placed = materialize(df.withColumn("virtual_slot", slot_of(*[F.col(k) for k in keys])), "slots")
     first = {slot: slot % shards for slot in range(SLOTS)}
     store_map(spark, map_folder, 0, first)
@@ -89,5 +91,5 @@ def assign_shards(df: DataFrame, size_col: str, keys: list[str], shards: int, ma
         placed.withColumn("_place", F.row_number().over(within))
         .join(F.broadcast(begins), "virtual_slot")  # one row per slot
         .withColumn("place", F.col("begins") + F.col("_place") - 1)
-        .select(*df.columns, "shard", "virtual_slot", "place")
+        .select(*kept, "shard", "virtual_slot", "place")
     )
