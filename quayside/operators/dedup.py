@@ -73,33 +73,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like :func:`latest_per_key` but keeps the smallest row by ``order``."""
-    payload = [c for c in df.columns if c not in keys]
-    best = F.min(_order_struct(order, payload)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
-
-
-def mark_first_per_key(df: DataFrame, keys: Sequence[str], position: str, row_key: Sequence[str], flag: str) -> DataFrame:
-    """Adds boolean ``flag``: true for the row with the lowest ``position`` among rows with equal ``keys``.
+def mark_first_per_key(df: DataFrame, keys: Sequence[str], position: str, flag: str) -> DataFrame:
+    """Adds boolean ``flag``: true for one row of each ``keys`` value (NULLs together), that with the
+    lowest ``position``.
 
-    ``row_key`` must identify a row (``position`` included). The minimum position per key is found with
-    a map-side-combined aggregate, then joined back on the row identity, which has no hot values.
+    The lowest position per key comes from a map-side-combined aggregate and is joined back on keys
+    and position together, so a hot key is spread over its positions. Where a position itself is
+    repeated, its rows are numbered and only the first, by all columns, is marked.
     """
-    if not set(row_key) <= set(keys) | {position}:
-        raise ValueError("row_key must consist of key columns and the position column")
-    firsts = (
-        df.groupBy(*keys)
-        .agg(F.min(position).alias(position))
-        .select(*row_key, F.lit(True).alias(flag))
-    )
-    return df.join(firsts, list(row_key), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def split_duplicates(df: DataFrame, keys: Sequence[str], position: str, row_key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Splits rows into (first of each key by ``position``, all others)."""
-    marked = mark_first_per_key(df, keys, position, row_key, "_first")
-    return (
-        marked.filter(F.col("_first")).drop("_first"),
-        marked.filter(~F.col("_first")).drop("_first"),
+    firsts = df.groupBy(*keys).agg(F.min(position).alias("_at")).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_at", F.lit(True).alias("_lowest")
     )
+    copies = Window.partitionBy(*keys, position).orderBy(*df.columns)
+    numbered = df.withColumn("_copy", F.row_number().over(copies))
+    same = F.col(position).eqNullSafe(F.col("_at"))
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    first = F.coalesce(F.col("_lowest"), F.lit(False)) & (F.col("_copy") == 1)
+    return numbered.join(firsts, same, "left").select(*df.columns, first.alias(flag))

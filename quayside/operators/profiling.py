@@ -20,11 +20,15 @@ def stack_columns(df: DataFrame, columns: Sequence[str], name: str = "column_nam
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: rows, null_rows, empty_rows, distinct_values (non-NULL, exact), max_length."""
+    """Per column: rows, null_rows, empty_rows, distinct_values (non-NULL, exact), max_length.
+
+    An empty table gives a row of zeros per column.
+    """
     counted = stack_columns(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    return counted.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("rows"),
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(counted, "column_name", "left").groupBy("column_name").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
         F.coalesce(F.sum(F.when(v == "", F.col("n"))), F.lit(0)).cast("bigint").alias("empty_rows"),
         F.count(v).cast("bigint").alias("distinct_values"),

@@ -25,10 +25,10 @@ def route_records(
     ``invalid_first=True`` routes every NULL id to 'invalid' before deduplicating the others, so no
     NULL id is ever a duplicate.
 
-    The first position per group comes from a map-side-combined aggregate joined back on
-    (file, position), which is unique; a file full of one repeated id never lands in one task.
+    Records without a file form one group of their own, and of records repeated at one position only
+    one is kept. A file full of one repeated id never lands in one task.
     """
-    marked = mark_first_per_key(records, [file_col, id_col], pos_col, [file_col, pos_col], "_first")
+    marked = mark_first_per_key(records, [file_col, id_col], pos_col, "_first")
     is_null = F.col(id_col).isNull()
     if invalid_first:
         route = F.when(is_null, INVALID).when(F.col("_first"), VALID).otherwise(DUPLICATE)

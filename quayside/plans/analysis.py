@@ -19,7 +19,7 @@ def json_analysis(records: DataFrame) -> DataFrame:
     """One row: records typed exactly 'attraction', and distinct type values (NULL counts as one)."""
     return records.agg(
         F.count_if(F.col("type") == ATTRACTION).cast("bigint").alias("attraction_count"),
-        (F.count_distinct("type") + F.max(F.col("type").isNull()).cast("int")).cast("bigint").alias("distinct_types"),
+        (F.count_distinct("type") + F.coalesce(F.max(F.col("type").isNull()).cast("int"), F.lit(0))).cast("bigint").alias("distinct_types"),
     )
 
 

@@ -57,7 +57,8 @@ def publish_by_type(wh: Warehouse, mart: DataFrame, name: str = "marts/marts_boo
     type has no folder name of its own), so the exact ``type`` also stays in the data files and is
     what readers get back.
     """
-    out = mart.withColumn("type_part", F.col("type")).repartition("type_part")
+    # A type can hold most of the mart, so partitions of a type are split where they grow large.
+    out = mart.withColumn("type_part", F.col("type")).hint("rebalance", "type_part")
     location = wh.replace_table(name, out, partition_by=["type_part"])
     return wh.spark.read.parquet(location).drop("type_part").select(*STAGING_SCHEMA.fieldNames())
 
@@ -75,14 +76,12 @@ def compact_raw(wh: Warehouse, raw: DataFrame, name: str = "raw/bookings_compact
 
 
 def next_load_time(wh: Warehouse) -> dt.datetime:
-    """A load time later than every stored load time and not before now."""
-    latest = wh.raw_records().agg(F.max("loaded_at").alias("m")).collect()[0]["m"]
+    """A load time later than every stored load time and not before now, whatever zone this host is in."""
+    latest = wh.raw_records().agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     now = dt.datetime.now(dt.timezone.utc)
     if latest is None:
         return now
-    if latest.tzinfo is None:
-        latest = latest.replace(tzinfo=dt.timezone.utc)
-    return max(now, latest + dt.timedelta(seconds=1))
+    return max(now, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest, seconds=1))
 
 
 def scheduled_run(wh: Warehouse, landing: Landing, raise_on_failure: bool = False) -> tuple[LoadResult, PublishResult]:
