@@ -22,7 +22,7 @@ from quayside.config import LISTING_SCHEMA
 from quayside.plans.ingest import load_files
 from quayside.sources.landing import new_files
 from quayside.sources.tables import Landing
-from quayside.sources.warehouse import MANIFEST_SCHEMA, REJECTED_SCHEMA, Warehouse
+from quayside.sources.warehouse import LEDGER_SCHEMA, MANIFEST_SCHEMA, REJECTED_SCHEMA, Warehouse
 
 
 def arrivals(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -50,9 +50,14 @@ def start_ingest(
 
 
 def _manifest_stream(wh: Warehouse) -> DataFrame:
-    stream = wh.spark.readStream.schema(MANIFEST_SCHEMA).parquet(wh.manifest_path)
-    # Stream-static semi join: the ledger is re-read every micro-batch, so only committed loads count.
-    return stream.join(wh.committed_batches(), "batch_id", "left_semi")
+    """Manifest rows of committed loads, whenever the load commits.
+
+    Manifest and ledger are both read as streams and joined; each keeps one small row per file.
+    """
+    manifest = wh.spark.readStream.schema(MANIFEST_SCHEMA).parquet(wh.manifest_path)
+    ledger = wh.spark.readStream.schema(LEDGER_SCHEMA).parquet(wh.ledger_path)
+    entries = ledger.select(F.col("filename").alias("file_path"), "batch_id")
+    return manifest.join(entries, ["file_path", "batch_id"])
 
 
 def route_counts_stream(wh: Warehouse) -> DataFrame:
@@ -69,15 +74,19 @@ def malformed_alerts_stream(wh: Warehouse) -> DataFrame:
     return stream.dropDuplicates(["file_path"]).select("file_path", "reason")
 
 
-def hourly_landing_counts_stream(wh: Warehouse) -> DataFrame:
-    """Files and records per UTC hour of modification time, kept in Spark state with no watermark,
-    so a file arriving days late still updates its own hour. State holds one row per hour."""
-    loads = _manifest_stream(wh).withColumn(
-        "records", F.col("valid_rows") + F.col("duplicate_rows") + F.col("invalid_rows")
+def landed_files_stream(wh: Warehouse) -> DataFrame:
+    """Each committed file with its modification time and number of records, once it is committed."""
+    return _manifest_stream(wh).select(
+        "file_path", "modified_at", (F.col("valid_rows") + F.col("duplicate_rows") + F.col("invalid_rows")).alias("records")
     )
-    return loads.groupBy(F.window("modified_at", "1 hour").alias("w")).agg(
+
+
+def hourly_landing_counts(landed: DataFrame) -> DataFrame:
+    """Files and records per UTC hour of modification time, from what :func:`landed_files_stream` has
+    written so far. A file arriving days late counts in its own hour."""
+    return landed.groupBy(F.date_trunc("hour", "modified_at").alias("hour_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("files"), F.sum("records").cast("bigint").alias("records")
-    ).select(F.col("w.start").alias("hour_start"), "files", "records")
+    )
 
 
 def run_to_table(stream: DataFrame, wh: Warehouse, name: str, checkpoint: str, mode: str) -> StreamingQuery:

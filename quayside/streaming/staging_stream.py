@@ -1,7 +1,9 @@
 """Continuous staging: raw rows read as a stream, upserted into the stored staging table.
 
-Each micro-batch keeps its committed rows (a stream-static semi join with the ledger), cleans them
-and merges them into the stored staging table: per booking id the newest row by the staging order
+A load writes its raw rows first and its ledger entries last, so rows usually arrive before they
+count. Rows of loads that are not in the ledger yet wait in a table of their own, and new ledger
+entries start a micro-batch just as new rows do. Each micro-batch takes the rows that are committed by
+then, cleans them and merges them into the stored staging table: per booking id the newest row by the staging order
 wins, whichever arrived first, so the result equals a full rebuild and a replayed micro-batch
 changes nothing. The table is stored with the winner's lineage (position and batch) so later rows
 can be compared exactly. After each merge the quality report is recomputed on the stored table,
@@ -11,24 +13,36 @@ and optionally the mart is published behind the gate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.bookings import STAGING_SUITE
-from quayside.config import RAW_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
+from quayside.config import RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA, VALID
 from quayside.operators.quality import gate_decision, quality_report
 from quayside.plans.history import upsert_staging
 from quayside.plans.staging import build_mart, clean_raw
-from quayside.sources.warehouse import MART_TABLE, QUALITY_TABLE, Warehouse
+from quayside.sources.warehouse import LEDGER_SCHEMA, MART_TABLE, QUALITY_TABLE, Warehouse
 
 LINEAGE_TABLE = "staging/stg_bookings_lineage"
+WAITING_TABLE = "staging/rows_awaiting_ledger"
 
 
 def raw_rows(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of raw booking rows appended (as Parquet files) to ``folder``."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    """Streaming DataFrame of raw booking rows appended (as Parquet files) to ``folder``.
+
+    Where rows carry a ``route``, as in the raw layer of a warehouse, only valid ones are read.
+    """
+    reader = spark.readStream.schema(T.StructType([*RAW_SCHEMA, T.StructField("route", T.StringType())]))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(folder).where(F.coalesce("route", F.lit(VALID)) == VALID).select(*RAW_COLUMNS)
+
+
+def _ledger_entries(wh: Warehouse) -> DataFrame:
+    """New ledger entries as empty raw rows: they only start a micro-batch."""
+    entries = wh.spark.readStream.schema(LEDGER_SCHEMA).parquet(wh.ledger_path)
+    return entries.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
 
 
 def stored_staging(wh: Warehouse) -> DataFrame:
@@ -48,9 +62,17 @@ def start_staging(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        committed = wh.committed(batch)
-        if committed.isEmpty():
-            return
+        waiting = wh.read_table(WAITING_TABLE, RAW_SCHEMA)
+        rows = batch.where("batch_id is not null").select(*RAW_COLUMNS).union(waiting.select(*RAW_COLUMNS))
+        # The ledger's files are listed here once, so a load that commits meanwhile waits as a whole.
+        batches = wh.committed_batches()
+        committed = rows.join(batches, "batch_id", "left_semi")
+        if not committed.isEmpty():
+            upsert(committed)
+        # Only now, so that a micro-batch that is run again still finds its rows.
+        wh.replace_table(WAITING_TABLE, rows.join(batches, "batch_id", "left_anti").select(*RAW_COLUMNS))
+
+    def upsert(committed: DataFrame) -> None:
         candidates = clean_raw(committed)
         current = wh.read_table(LINEAGE_TABLE)
         if current is None:
@@ -65,7 +87,7 @@ def start_staging(
                 wh.replace_table(MART_TABLE, build_mart(staging))
 
     return (
-        rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        rows.union(_ledger_entries(wh)).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
 

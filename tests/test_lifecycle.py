@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.bookings import STAGING_SUITE
-from quayside.config import LISTING_SCHEMA
+from quayside.config import LISTING_SCHEMA, RAW_SCHEMA
 from quayside.operators.quality import quality_report
+from quayside.operators.routing import route_records
 from quayside.plans.ingest import LoadInterrupted, ingest_new_files
 from quayside.plans.publish import gated_publish
 from quayside.plans.staging import build_mart, build_staging, build_staging_audit
@@ -17,6 +18,7 @@ from quayside.session import scratch_path
 from quayside.sources import landing as lnd
 from quayside.sources.tables import Landing
 from quayside.sources.warehouse import Warehouse
+from quayside.streaming import staging_stream
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
@@ -159,3 +161,42 @@ def test_invalid_first_routes_every_null_id_to_invalid(spark, wh):
     result = ingest_new_files(wh, make_landing(spark, [("/land/a.json", A_JSON)], []), invalid_first=True)
     routes = {r["src_pos"]: r["route"] for r in result.rows().collect()}
     assert routes[5] == "invalid" and routes[6] == "invalid" and routes[4] == "duplicate"
+
+
+def test_rows_that_arrive_before_their_ledger_entry_reach_staging(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "wh")).create_layers()
+    schema = RAW_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", route string"
+    raw = lambda batch, rows: spark.createDataFrame(
+        [(i, "hotel", "Oslo", "n", "c", "4", price, T0, f"/{batch}", k, batch, route) for k, (i, price, route) in enumerate(rows)],
+        schema,
+    )
+
+    def run():
+        rows = staging_stream.raw_rows(spark, warehouse.records_path)
+        staging_stream.start_staging(warehouse, rows, str(tmp_path / "ckpt")).awaitTermination()
+        stored = staging_stream.stored_staging(warehouse)
+        return sorted((r.booking_id, r.price) for r in stored.collect()) if stored else []
+
+    warehouse.append_raw(raw("b1", [("1", "200", "valid"), ("1", "250", "duplicate"), (None, "9", "invalid")]))
+    assert run() == []
+    warehouse.record_files(spark.createDataFrame([("/b1",)], "filename string"), "b1", T0)
+    assert run() == [(1, 200)]
+    warehouse.append_raw(raw("b2", [("2", "50", "valid")]))
+    warehouse.record_files(spark.createDataFrame([("/b2",)], "filename string"), "b2", T0)
+    assert run() == [(1, 200), (2, 50)]
+    assert build_staging(warehouse.committed_raw_bookings()).count() == 2
+
+
+def test_only_one_of_repeated_or_fileless_records_is_kept(spark):
+    rows = [("f", "1", 0), ("f", "1", 0), ("f", "1", 3), (None, "1", 5), (None, "1", 6), (None, None, 7), ("f", None, None)]
+    routed = route_records(spark.createDataFrame(rows, "source_file string, booking_id string, src_pos long"))
+    got = sorted((r.route, r.source_file or "", r.src_pos or 0) for r in routed.collect())
+    assert got == [
+        ("duplicate", "", 6),
+        ("duplicate", "f", 0),
+        ("duplicate", "f", 3),
+        ("invalid", "", 7),
+        ("invalid", "f", 0),
+        ("valid", "", 5),
+        ("valid", "f", 0),
+    ]
