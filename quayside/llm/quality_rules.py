@@ -21,8 +21,8 @@ MOST_REPEATED_PERCENT = 20
 LEAST_TEXTS = 500
 #: A measure fails beyond the quartiles by so many times their distance, and by the slack at least.
 SPREAD = 4.0
-#: Measure, slack, and the quantiles that bound the usual range.
-MEASURES = {"word_length": 3.0, "symbol_share": 0.1, "dup_line_share": 0.3, "repeat_share": 0.1}
+#: Each measure and its slack: a repeated line in a short text, say, is no sign of junk yet.
+MEASURES = {"word_length": 3.0, "symbol_share": 0.1, "dup_line_share": 0.5, "repeat_share": 0.2}
 
 
 def _repeated_words(words: Column) -> Column:
