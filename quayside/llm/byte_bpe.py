@@ -27,7 +27,8 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Before a single space between two other characters, so that the space stays with what follows.
 SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-CACHED_STRETCHES, CACHED_LENGTH = 200_000, 40
+CACHED_STRETCHES, CACHED_LENGTH = 150_000, 40
+BATCH_TEXTS = 500
 #: Stands between pre-tokens; no byte is written as this character.
 GAP = "\u0400"
 
@@ -150,9 +151,12 @@ class BpeColumns:
     """``encode`` and ``decode`` for DataFrame columns, with the vocabulary sent to each executor once.
 
     The vocabulary is read on the driver; its size is that of the rank file, whatever the input.
+    Texts reach Python in batches of ``BATCH_TEXTS``, set for the session, so that a batch of long
+    texts with all its ids fits in a worker's memory.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None, pattern: str = PRE_TOKENS):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
         vocabulary = read_ranks(rank_file or default_rank_file())
         sent = spark.sparkContext.broadcast(vocabulary)
         key = xxhash.xxh64_intdigest(b"\n".join(vocabulary)), pattern

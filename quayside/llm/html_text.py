@@ -47,6 +47,8 @@ ENDS = {
 }
 #: A subtree is part of the template if it recurs on this share of a host's pages, and on so many.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.3, 5
+#: Hashes of eight bytes that may be broadcast: 16 MB. A host weighs as much as 20 of them.
+BROADCAST_HASHES = 2_000_000
 
 _WORD = re.compile(r"[a-z]+")
 
@@ -173,6 +175,11 @@ def extract_main_text(df: DataFrame, html_col: str, url_col: str) -> DataFrame:
         .groupBy("host")
         .agg(F.collect_list("subtree").alias("template"))
     )
+    templates = materialize(templates, "templates")
+    # Pages stay where they are unless there are too many templates to send to every executor.
+    hashes, hosts = templates.agg(F.coalesce(F.sum(F.size("template")), F.lit(0)), F.count("*")).first()
+    if hashes + 20 * hosts <= BROADCAST_HASHES:
+        templates = F.broadcast(templates)
     own = F.filter(
         "blocks", lambda b: F.col("template").isNull() | ~F.coalesce(F.arrays_overlap(b["around"], "template"), F.lit(False))
     )
