@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from contextlib import suppress
 
 import numpy as np
 import pandas as pd
@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 #: How texts are cut into pre-tokens before merging (contractions, letters, digits, other, space).
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Before a single space between two other characters, so that the space stays with what follows.
-SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-CACHED_STRETCHES, CACHED_LENGTH = 150_000, 40
+#: How many pre-tokens a codec remembers beside the vocabulary, and the longest of them in characters.
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
 BATCH_TEXTS = 500
-#: Stands between pre-tokens; no byte is written as this character.
-GAP = "\u0400"
+#: Stands between pre-tokens: a byte that UTF-8 never uses, and a character that no byte is written as.
+GAP_BYTE, GAP = b"\xff", "\u0400"
 
 # One printable character for each byte: visible Latin-1 characters stand for themselves, the rest
 # follow from U+0100 on. None of them is white space, which sentencepiece treats specially.
@@ -73,7 +72,8 @@ def as_characters(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_CHARS)
 
 
-_TO_CHARS = {b: BYTE_CHARS[b] for b in range(256)}
+_TO_CHARS = dict(enumerate(BYTE_CHARS))
+_TO_PIECES = _TO_CHARS | {GAP_BYTE[0]: GAP}
 
 
 def sentencepiece_model(vocabulary: list[bytes]) -> bytes:
@@ -94,50 +94,42 @@ class ByteBpe:
     """Encodes and decodes single texts.
 
     Which characters are letters or digits follows the Unicode version of the ``regex`` package.
-    Ids are remembered for stretches of text between single spaces, where a pre-token always starts,
-    because most of them recur. They are held as the bytes of 32-bit integers. The memory is bounded
-    (what was not used lately goes first), and long stretches stay out of it.
+    Ids of short pre-tokens are remembered as the bytes of 32-bit integers, because most of them
+    recur. That memory is bounded: when it is full, it starts again from the vocabulary.
     """
 
-    def __init__(self, vocabulary: list[bytes], pattern: str = PRE_TOKENS):
+    def __init__(self, vocabulary: list[bytes], model: bytes | None = None, pattern: str = PRE_TOKENS):
         self.vocabulary = vocabulary
-        self.whole = {token: np.int32(rank).tobytes() for rank, token in enumerate(vocabulary)}
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(vocabulary))
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model or sentencepiece_model(vocabulary))
         self.pre_tokens = regex.compile(pattern).findall
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # A pre-token that is an entry itself is that entry, even where no merges lead to it.
+        self.whole = {}
+        for rank, token in enumerate(vocabulary):
+            with suppress(UnicodeDecodeError):
+                self.whole[token.decode()] = np.int32(rank).tobytes()
+        self.known = dict(self.whole)
 
     def encode(self, text: str) -> np.ndarray:
-        stretches = SINGLE_SPACE.split(text)
-        if len(self.recent) > CACHED_STRETCHES:
-            self.older, self.recent = self.recent, {}
-        ids, new = self.recent, []
-        for stretch in set(stretches).difference(ids):
-            if known := self.older.get(stretch):
-                ids[stretch] = known
-            else:
-                new.append(stretch)
+        pre_tokens = self.pre_tokens(text)
+        if len(self.known) > len(self.whole) + REMEMBERED:
+            self.known = dict(self.whole)
+        known = self.known
+        new = list(set(pre_tokens).difference(known))
         if new:
-            ids.update(zip(new, self._encode_all(new), strict=True))
-        out = np.frombuffer(b"".join(map(ids.__getitem__, stretches)), dtype=np.int32)
-        for stretch in new:
-            if len(stretch) > CACHED_LENGTH:
-                del ids[stretch]
+            known.update(zip(new, self._merge(new), strict=True))
+        out = np.frombuffer(b"".join(map(known.__getitem__, pre_tokens)), dtype=np.int32)
+        for pre_token in new:
+            if len(pre_token) > REMEMBERED_LENGTH:
+                del known[pre_token]
         return out
 
-    def _encode_all(self, stretches: list[str]) -> Iterator[bytes]:
-        """Ids of each stretch; its pre-tokens go through the model in one call, a gap between each two."""
-        split = [[p.encode() for p in self.pre_tokens(s)] for s in stretches]
-        # A pre-token that is an entry itself is that entry, even where no merges lead to it.
-        whole = self.whole
-        merged = [raw for pre_tokens in split for raw in pre_tokens if raw not in whole]
+    def _merge(self, pre_tokens: list[str]) -> Iterable[bytes]:
+        """Ids of each pre-token; all go through the model in one call, a gap between each two."""
         # The gap is no piece of the model, so no merge crosses it and it comes back as unknown.
-        text = GAP.join([raw.decode("latin-1") for raw in merged]).translate(_TO_CHARS)
+        text = GAP_BYTE.join(map(str.encode, pre_tokens)).decode("latin-1").translate(_TO_PIECES)
         ids = np.array(self.pieces.encode_as_ids(text), dtype=np.int32)
         packed, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == len(self.vocabulary))).tolist()
-        parts = map(packed.__getitem__, map(slice, [0, *(c + 4 for c in cuts)], [*cuts, len(packed)]))
-        for pre_tokens in split:
-            yield b"".join([whole.get(raw) or next(parts) for raw in pre_tokens])
+        return map(packed.__getitem__, map(slice, [0, *(c + 4 for c in cuts)], [*cuts, len(packed)]))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.vocabulary.__getitem__, ids))
@@ -158,13 +150,13 @@ class BpeColumns:
     def __init__(self, spark: SparkSession, rank_file: str | None = None, pattern: str = PRE_TOKENS):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
         vocabulary = read_ranks(rank_file or default_rank_file())
-        sent = spark.sparkContext.broadcast(vocabulary)
+        sent = spark.sparkContext.broadcast((vocabulary, sentencepiece_model(vocabulary)))
         key = xxhash.xxh64_intdigest(b"\n".join(vocabulary)), pattern
 
         def codec() -> ByteBpe:
             if key not in _loaded:
                 _loaded.clear()
-                _loaded[key] = ByteBpe(sent.value, pattern)
+                _loaded[key] = ByteBpe(*sent.value, pattern)
             return _loaded[key]
 
         @F.pandas_udf("array<int>")
@@ -175,7 +167,12 @@ class BpeColumns:
         def decode(ids: pd.Series) -> pd.Series:
             return pd.Series([codec().decode(x.tolist()) if x is not None else b"" for x in ids], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids array<int>, decoded binary")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            ids = [codec().encode(t or "") for t in texts]
+            return pd.DataFrame({"ids": ids, "decoded": [codec().decode(x.tolist()) for x in ids]}, dtype=object)
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Token ids of the whole text, special tokens read as ordinary text. NULL is an empty text."""
@@ -184,3 +181,7 @@ class BpeColumns:
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for; ids of a whole text give back its UTF-8 bytes."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` as ``encode`` gives them and their bytes, ``decoded``, without sending the ids to Python again."""
+        return self._round_trip(text)

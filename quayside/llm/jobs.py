@@ -76,17 +76,12 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by byte-level BPE and decoded again, as digests of ids and bytes."""
-    return _token_digests(spark, table(spark, folder, "documents"))
-
-
-def _token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    bpe = byte_bpe.BpeColumns(spark)
-    encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded")).select(
+    coded = byte_bpe.BpeColumns(spark).round_trip(F.col("text"))
+    return table(spark, folder, "documents").select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
