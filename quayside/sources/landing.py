@@ -2,8 +2,8 @@
 
 Landed content arrives in two shapes, both as DataFrames so every step is a Spark job:
 
-* JSON documents as ``(file_path, body)``: one row per file holding its whole text. Read from a
-  folder with :func:`read_json_bodies` (``wholetext`` text source) or taken from a table.
+* JSON documents as ``(file_path, body)``: one row per file holding its whole text. Read from files
+  with :func:`read_json_bodies` or taken from a table.
 * Flat Parquet records as ``(file_path, row_index, booking_id, ..., price)``. Read from files with
   :func:`read_parquet_records` (``_metadata.row_index``) or taken from a table.
 
@@ -12,7 +12,10 @@ Both are flattened to the raw text layout ``(source_file, src_pos, booking_id, .
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.config import (
@@ -26,6 +29,10 @@ from quayside.config import (
 
 JSON, PARQUET = "json", "parquet"
 RECORD_COLUMNS = ["source_file", "src_pos"] + BUSINESS_COLUMNS
+#: Spark's JSON reader accepts these two departures from the standard unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Positions in a Parquet dataset of several part files: each part starts at a multiple of this.
+ROWS_PER_PART = 1 << 40
 
 
 # --- discovery ---------------------------------------------------------------------------------
@@ -73,21 +80,21 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     'no_bookings_array' (valid JSON but not an object whose 'bookings' member is an array). An
     empty array is loadable.
     """
-    doc = F.from_json(
-        "body",
-        "bookings ARRAY<STRING>, _corrupt_record STRING",
-        {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"},
-    )
-    parsed = docs.withColumn("_doc", doc)
-    elements = F.col("_doc.bookings")
-    broken = F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
+    # The body is read as the first of two array elements, so that text after the document shows.
+    enveloped = F.concat(F.lit("["), F.col("body"), F.lit(', {"end": true}]'))
+    doc = F.from_json(enveloped, "array<struct<bookings: array<string>, end: boolean>>", STRICT_JSON)
+    parsed = docs.withColumn("_docs", doc)
+    whole = (F.size("_docs") == 2) & F.get("_docs", F.lit(1))["end"]
+    elements = F.when(whole, F.get("_docs", F.lit(0))["bookings"])
     # A document that fails the declared schema may still be valid JSON (e.g. 'bookings' holds an
     # object); only then is it worth a second, schema-free parse to tell the two apart.
+    value = F.try_parse_json(enveloped)
+    valid = F.try_variant_get(value, "$[1].end", "boolean") & F.try_variant_get(value, "$[2]", "variant").isNull()
     reason = (
         F.when(F.col("body") == "", F.lit(EMPTY_FILE))
         .when(elements.isNotNull(), F.lit(None).cast("string"))
-        .when(broken & F.try_parse_json("body").isNull(), F.lit(MALFORMED))
-        .otherwise(F.lit(NO_BOOKINGS_ARRAY))
+        .when(valid, F.lit(NO_BOOKINGS_ARRAY))
+        .otherwise(F.lit(MALFORMED))
     )
     return parsed.select(
         *[c for c in docs.columns if c != "body"],
@@ -157,43 +164,75 @@ def conform_parquet_records(rows: DataFrame) -> DataFrame:
 # --- readers for real folders ------------------------------------------------------------------
 
 
+def _listed_path(path: Column) -> Column:
+    """A path as a listing spells it: without the scheme of local files."""
+    return F.regexp_replace(path, "^file:/+", "/")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files directly in ``folder``, as ``(file_path, is_dir, size_bytes, modified_at)``.
+
+    A folder-style Parquet dataset is one row with its total size and latest change. Only names and
+    sizes are read. Spark leaves out names that begin with '_' or '.'. A folder that is not local
+    must be given with its store, such as ``hdfs://host/landing``.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    plain_root = re.sub("^file:/+", "/", folder.rstrip("/") + "/")
+    inner = F.substring(_listed_path(F.col("path")), len(plain_root) + 1, 1 << 30)
+    return (
+        found.select(inner.alias("inner"), "length", "modificationTime")
+        .groupBy(F.concat(F.lit(plain_root), F.substring_index("inner", "/", 1)).alias("file_path"))
+        .agg(
+            F.bool_or(F.col("inner").contains("/")).alias("is_dir"),
+            F.sum("length").alias("size_bytes"),
+            F.max("modificationTime").alias("modified_at"),
+        )
+    )
+
+
 def read_json_bodies(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``(file_path, body)`` for JSON files, each file read whole as one row.
 
-    Using the text source keeps parsing under the same declared-schema rules as table input, and
+    Reading whole files keeps parsing under the same declared-schema rules as table input, and
     keeps a malformed file from silently yielding no rows.
     """
     if not paths:
         return spark.createDataFrame([], "file_path STRING, body STRING")
-    return spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")
-    )
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(_listed_path(F.col("path")).alias("file_path"), F.col("content").cast("string").alias("body"))
 
 
 def read_parquet_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``(file_path, row_index, business columns)`` for flat Parquet files or folder datasets.
 
-    Files may disagree on column types (an integer price in one, a double in another), which
-    makes a single merged read fail, so each path is read with its own footer schema and cast to
-    text before the union.
+    Files may disagree on column types (an integer price in one, a double in another), which makes
+    a single merged read fail. Paths with the same schema are read together and cast to text before
+    the union. In a dataset of several part files, in order of their names, part k starts at
+    position k * ``ROWS_PER_PART``.
     """
-    frames = []
-    for p in paths:
-        df = spark.read.parquet(p)
-        cols = [F.col(c) if c in df.columns else F.lit(None).alias(c) for c in BUSINESS_COLUMNS]
-        frames.append(
-            df.select(
-                F.lit(p).alias("file_path"),
-                F.col("_metadata.row_index").alias("row_index"),
-                *[c.cast("string").alias(n) for c, n in zip(cols, BUSINESS_COLUMNS)],
-            )
-        )
-    if not frames:
-        return spark.createDataFrame([], "file_path STRING, row_index BIGINT, " + ", ".join(f"{c} STRING" for c in BUSINESS_COLUMNS))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    by_schema = defaultdict(list)
+    for path in paths:
+        by_schema[spark.read.parquet(path).schema.json()].append(path)
+    out = spark.createDataFrame([], "part STRING, row_index BIGINT, " + ", ".join(f"{c} STRING" for c in BUSINESS_COLUMNS))
+    for same in by_schema.values():
+        df = spark.read.option("recursiveFileLookup", True).parquet(*same)
+        columns = [(F.col(c) if c in df.columns else F.lit(None)).cast("string").alias(c) for c in BUSINESS_COLUMNS]
+        out = out.unionByName(df.select(F.col("_metadata.file_path").alias("part"), "_metadata.row_index", *columns))
+    if not paths:
+        return out.withColumnRenamed("part", "file_path")
+    # Listed here without the rows: one line for each part file.
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    part = _listed_path(F.col("path"))
+    in_dataset = Window.partitionBy("file_path").orderBy("part")
+    numbered = parts.select(part.alias("part"), F.regexp_extract(part, r"^(.*?\.parquet)(/.*)?$", 1).alias("file_path"))
+    numbered = numbered.withColumn("number", F.row_number().over(in_dataset) - 1)
+    # Paths of rows come percent-encoded, in which a plus sign stands for itself.
+    decoded = _listed_path(F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B"))))
+    return (
+        out.withColumn("part", decoded)
+        .join(numbered, "part")
+        .select("file_path", (F.col("number") * F.lit(ROWS_PER_PART) + F.col("row_index")).alias("row_index"), *BUSINESS_COLUMNS)
+    )
 
 
 # --- DuckDB statements of the same rules, over the snapshot tables as views (used by the tests) ---

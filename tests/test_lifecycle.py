@@ -11,7 +11,7 @@ from quayside.bookings import STAGING_SUITE
 from quayside.config import LISTING_SCHEMA, RAW_SCHEMA
 from quayside.operators.quality import quality_report
 from quayside.operators.routing import route_records
-from quayside.plans.ingest import LoadInterrupted, ingest_new_files
+from quayside.plans.ingest import LoadInterrupted, backfill_files, ingest_folder, ingest_new_files
 from quayside.plans.publish import gated_publish
 from quayside.plans.staging import build_mart, build_staging, build_staging_audit
 from quayside.session import scratch_path
@@ -144,17 +144,50 @@ def test_refused_documents(spark, wh):
     assert result.rows().count() == 0
 
 
-def test_folder_readers_match_table_input(spark, tmp_path):
-    folder = tmp_path / "landing"
+def test_a_real_folder_is_loaded_once(spark, wh, tmp_path):
+    folder = tmp_path / "landing zone"
     folder.mkdir()
-    (folder / "a.json").write_text(A_JSON)
-    bodies = lnd.read_json_bodies(spark, [str(folder / "a.json")])
-    from_files = lnd.json_records(bodies).drop("source_file").collect()
-    from_table = lnd.json_records(spark.createDataFrame([("a", A_JSON)], "file_path STRING, body STRING")).drop("source_file").collect()
-    assert sorted(map(tuple, from_files), key=repr) == sorted(map(tuple, from_table), key=repr)
-    spark.createDataFrame(B_ROWS, ROWS_SCHEMA).drop("file_path", "row_index").coalesce(1).write.parquet(str(folder / "b.parquet"))
-    rows = lnd.read_parquet_records(spark, [str(folder / "b.parquet")]).orderBy("row_index").collect()
-    assert [(r["row_index"], r["booking_id"], r["price"]) for r in rows] == [(0, "6", "35.0"), (1, "7", "-5.0")]
+    (folder / "a+b 1%.json").write_text(A_JSON)
+    (folder / "notes.txt").write_text("not a booking file")
+    (folder / "broken.json").write_text('{"bookings": []} and more')
+    rows = spark.createDataFrame(B_ROWS, ROWS_SCHEMA).drop("file_path", "row_index")
+    rows.repartition(2, "booking_id").write.option("maxRecordsPerFile", 1).parquet(str(folder / "two parts.parquet"))
+    rows.withColumn("price", F.col("price").cast("int")).coalesce(1).write.parquet(str(folder / "whole.parquet"))
+    result = ingest_folder(wh, str(folder))
+    loaded = result.rows().collect()
+    per_file = {name: [r for r in loaded if r["source_file"] == f"{folder}/{name}"]
+                for name in ("a+b 1%.json", "two parts.parquet", "whole.parquet")}
+    assert [len(found) for found in per_file.values()] == [9, 2, 2] and len(loaded) == 13
+    assert len({r["src_pos"] for r in per_file["two parts.parquet"]}) == 2
+    assert sorted(r["price"] for r in per_file["two parts.parquet"]) == ["-5.0", "35.0"]
+    assert [(r["src_pos"], r["price"]) for r in sorted(per_file["whole.parquet"], key=lambda r: r["src_pos"])] == [(0, "35"), (1, "-5")]
+    assert [(r["file_path"], r["reason"]) for r in wh.rejected_files().collect()] == [(f"{folder}/broken.json", "malformed")]
+    assert ingest_folder(wh, str(folder)).rows().count() == 0
+    with pytest.raises(ValueError, match="notes.txt"):
+        chosen = spark.createDataFrame([(f"{folder}/notes.txt",)], "file_path string")
+        backfill_files(wh, make_landing(spark, [], []), chosen)
+
+
+def test_only_whole_standard_json_documents_are_accepted(spark):
+    # Deliberately broken documents, made up for the test.
+    expected = {
+        '{"bookings": []}': None,
+        ' {"bookings": [{"booking_id": 1}], "more": {"a": [1]}}\n': None,
+        '{"bookings": []} xyz': "malformed",
+        '{"bookings": []} {"bookings": []}': "malformed",
+        '{"bookings": []}, {"bookings": []}': "malformed",
+        "{'bookings': []}": "malformed",
+        '{"bookings": [{"booking_id": NaN}]}': "malformed",
+        '{"bookings": [': "malformed",
+        '{"bookings": {}}': "no_bookings_array",
+        '[{"bookings": []}]': "no_bookings_array",
+        '{"other": 1}': "no_bookings_array",
+        "null": "no_bookings_array",
+        "7": "no_bookings_array",
+        "": "empty_file",
+    }
+    docs = spark.createDataFrame([(body, body) for body in expected], "file_path string, body string")
+    assert {r["file_path"]: r["reason"] for r in lnd.classify_documents(docs).collect()} == expected
 
 
 def test_invalid_first_routes_every_null_id_to_invalid(spark, wh):
