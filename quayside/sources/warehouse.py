@@ -111,11 +111,11 @@ class Warehouse:
     def create_layers(self) -> "Warehouse":
         """Creates every table folder if absent; running it again changes nothing."""
         empty = self.spark.createDataFrame
-        empty([], RECORDS_SCHEMA).write.mode("append").partitionBy("route", "batch_id").parquet(self.records_path)
-        empty([], LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
-        empty([], REJECTED_SCHEMA).write.mode("append").parquet(self.rejected_path)
-        empty([], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
-        empty([], COMMITS_SCHEMA).write.mode("append").parquet(self.commits_path)
+        empty([], RECORDS_SCHEMA).write.mode("ignore").partitionBy("route", "batch_id").parquet(self.records_path)
+        empty([], LEDGER_SCHEMA).write.mode("ignore").parquet(self.ledger_path)
+        empty([], REJECTED_SCHEMA).write.mode("ignore").parquet(self.rejected_path)
+        empty([], MANIFEST_SCHEMA).write.mode("ignore").parquet(self.manifest_path)
+        empty([], COMMITS_SCHEMA).write.mode("ignore").parquet(self.commits_path)
         return self
 
     # --- raw layer ----------------------------------------------------------------------------
@@ -162,10 +162,13 @@ class Warehouse:
         )
 
     def record_files(self, files: DataFrame, batch_id: str, processed_at: dt.datetime) -> None:
-        """Appends ``files`` (one ``filename`` column) to the ledger under ``batch_id``."""
+        """Appends ``files`` (one ``filename`` column) to the ledger under ``batch_id``.
+
+        As for the other file lists, only the short finished list goes to one task.
+        """
         files.select(
             "filename", F.lit(batch_id).alias("batch_id"), F.lit(processed_at).cast("timestamp").alias("processed_at")
-        ).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        ).repartition(1).write.mode("append").parquet(self.ledger_path)
 
     def rejected_files(self) -> DataFrame:
         return self.spark.read.schema(REJECTED_SCHEMA).parquet(self.rejected_path)
@@ -173,10 +176,10 @@ class Warehouse:
     def record_rejections(self, rejected: DataFrame, batch_id: str, detected_at: dt.datetime) -> None:
         rejected.select(
             "file_path", "reason", F.lit(batch_id).alias("batch_id"), F.lit(detected_at).cast("timestamp").alias("detected_at")
-        ).coalesce(1).write.mode("append").parquet(self.rejected_path)
+        ).repartition(1).write.mode("append").parquet(self.rejected_path)
 
     def record_manifest(self, manifest: DataFrame) -> None:
-        manifest.select(*MANIFEST_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        manifest.select(*MANIFEST_SCHEMA.fieldNames()).repartition(1).write.mode("append").parquet(self.manifest_path)
 
     def load_manifest(self) -> DataFrame:
         """Per-file load counts of committed batches."""

@@ -102,6 +102,13 @@ def test_rerun_adds_nothing(spark, wh):
     assert wh.ledger().count() == 2
 
 
+def test_creating_layers_again_changes_nothing(spark, tmp_path):
+    files = lambda: sorted(str(p) for p in tmp_path.rglob("*"))
+    wh = Warehouse(spark, str(tmp_path / "wh")).create_layers()
+    before = files()
+    assert wh.create_layers().raw_records().count() == 0 and files() == before
+
+
 def test_stopped_load_is_invisible_and_retried_once(spark, wh):
     land = make_landing(spark, [("/land/a.json", A_JSON)], B_ROWS)
     with pytest.raises(LoadInterrupted):
