@@ -25,9 +25,10 @@ from quayside.plans.ingest import (
     ingest_new_files,
     landed_files_in_ledger,
     load_files,
+    preflight_new_files,
     resume_ingest,
 )
-from quayside.plans.publish import compact_raw, gated_publish, publish_by_type, scheduled_run
+from quayside.plans.publish import compact_raw, gated_publish, publish_after_quarantine, publish_by_type, scheduled_run
 from quayside.plans.staging import build_mart, build_staging, build_staging_audit, clean_raw
 from quayside.session import ensure_utc, scratch_path
 from quayside.sources import external
@@ -63,12 +64,13 @@ def committed_raw(spark: SparkSession, folder: str, distinct: bool = False) -> D
     return rows.dropDuplicates(["batch_id", "source_file", "src_pos"]) if distinct else rows
 
 
-def _staging(spark: SparkSession, folder: str) -> DataFrame:
-    return build_staging(committed_raw(spark, folder))
+def _staging(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Staging with the given columns, by default all."""
+    return build_staging(committed_raw(spark, folder), columns or STAGING_COLUMNS)
 
 
-def _mart(spark: SparkSession, folder: str) -> DataFrame:
-    return build_mart(_staging(spark, folder))
+def _mart(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return build_mart(_staging(spark, folder, *columns))
 
 
 def _json_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +141,10 @@ def ingest_invalid_first(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_new_files(wh, open_landing(spark, folder), invalid_first=True).rows()
 
 
+def preflight_new_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    return preflight_new_files(open_warehouse(spark, folder), open_landing(spark, folder))
+
+
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
     from quayside.operators.routing import route_counts as counts
 
@@ -226,8 +232,12 @@ def gated_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     return gated_publish(open_warehouse(spark, folder)).mart
 
 
+def publish_after_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_after_quarantine(open_warehouse(spark, folder)).mart
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.null_counts(_staging(spark, folder), NOT_NULL_SEVERITIES)
+    return checks.null_counts(_staging(spark, folder, *NOT_NULL_SEVERITIES), NOT_NULL_SEVERITIES)
 
 
 def check_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,7 +245,7 @@ def check_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_rating_range(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.out_of_range_rows(_staging(spark, folder), "rating", ["booking_id", "rating"])
+    return checks.out_of_range_rows(_staging(spark, folder, "booking_id", "rating"), "rating", ["booking_id", "rating"])
 
 
 def check_negative_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,11 +253,11 @@ def check_negative_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_accepted_types(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.unaccepted_values(_staging(spark, folder), "type", APPROVED_TYPES)
+    return checks.unaccepted_values(_staging(spark, folder, "type"), "type", APPROVED_TYPES)
 
 
 def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.not_empty(_staging(spark, folder))
+    return checks.not_empty(_staging(spark, folder, "booking_id"))
 
 
 def scheduled_elt_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,23 +270,27 @@ def scheduled_elt_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_summary_by_type_location(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.mart_summary_by_type_location(_mart(spark, folder))
+    return analysis.mart_summary_by_type_location(_mart(spark, folder, "type", "location", "rating", "price"))
 
 
 def top_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.top_locations(_mart(spark, folder))
+    return analysis.top_locations(_mart(spark, folder, "type", "location"))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.approx_price_quantiles(_mart(spark, folder))
+    return analysis.approx_price_quantiles(_mart(spark, folder, "type", "price"))
 
 
 def approx_top_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.approx_top_locations(_mart(spark, folder))
+    return analysis.approx_top_locations(_mart(spark, folder, "type", "location"))
 
 
 def approx_distinct_venues_per_location(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.approx_distinct_venues(_staging(spark, folder))
+    return analysis.approx_distinct_venues(_staging(spark, folder, "location", "name"))
+
+
+def suspicious_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.suspicious_prices(build_mart_job(spark, folder))
 
 
 def publish_mart_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,6 +366,10 @@ def export_raw_to_external_table(spark: SparkSession, folder: str, url: str | No
     return external.read_table(spark, url, "raw_bookings_export", props).select(*RAW_COLUMNS)
 
 
+def record_fate_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.record_fate_by_file(_raw(spark, folder), table(spark, folder, "raw_rejects"), _ledger(spark, folder))
+
+
 # --- history -----------------------------------------------------------------------------------
 
 
@@ -359,6 +377,10 @@ def booking_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.booking_change_history(committed_raw(spark, folder))
 
 
+def booking_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return history.booking_value_by_month(booking_change_history(spark, folder))
+
+
 def staging_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return history.staging_as_of(committed_raw(spark, folder), AS_OF)
 

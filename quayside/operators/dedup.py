@@ -4,73 +4,65 @@ None of them uses a window keyed on the key alone: a window sends every row of a
 and a single hot key (for example the NULL id every unparseable id collapses into) can hold a large
 share of all rows. Keep-one operators use aggregations, which Spark combines on the map side before
 the shuffle, followed by joins on a near-unique row identity. ``rank_by_key`` range-partitions on
-(key, order) so a hot key spans several tasks, numbers rows inside each task, and adds the counts of
-the key's rows in earlier tasks, taken from a small per-(task, key) aggregate.
+(key, order) so a hot key spans several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.session import checkpoint_root
+from quayside.session import materialize
 
 
 def rank_by_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_num", descending: bool = True
 ) -> DataFrame:
-    """Adds ``name``: the 1-based rank of each row among rows with equal ``keys`` (NULLs together).
+    """Adds the long ``name``: the 1-based rank of each row among rows with equal ``keys`` (NULLs together).
 
     Rows are ordered by ``order``, descending by default. Nothing is removed. Rows tied on
     ``keys`` and ``order`` take consecutive numbers in either order.
 
-    Plan: one range shuffle on (keys, order), so a key with many rows is split across tasks in
-    order; a position per row from the sorted partition; a per-(partition, key) count and first
-    position (map-side combined, at most one row per key per task); the running count of earlier
-    partitions per key (a window over that small table, whose groups hold at most one row per
-    partition); and a join back on (partition, key). The numbered frame is checkpointed to the
-    shared checkpoint folder so positions stay fixed if an executor is lost.
+    Plan: one range shuffle on (keys, order) splits a key with many rows into slices, which are stored
+    so that they stay fixed if an executor is lost. Rows are numbered within their slice of the key.
+    Only a key that crosses from one range into the next needs an offset, the number of its rows in
+    earlier ranges; there are at most two such keys for each range, so the offsets are broadcast.
     """
-    checkpoint_root(df.sparkSession)
     direction = (lambda c: F.col(c).desc()) if descending else (lambda c: F.col(c).asc())
     sort = [F.col(k).asc() for k in keys] + [direction(c) for c in order]
-    numbered = (
-        df.repartitionByRange(*sort)
-        .sortWithinPartitions(*sort)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    sliced = materialize(df.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id()), "ranges")
+
+    key = F.struct(*keys)
+    ends = sliced.groupBy("_part").agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("_ends"))
+    crossing = ends.select("_part", F.explode("_ends").alias("_key")).groupBy("_key").count().where("count > 1")
+    earlier = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.select("_part", key.alias("_key"))
+        .join(F.broadcast(crossing.select("_key")), "_key", "left_semi")
+        .groupBy("_part", "_key")
+        .agg(F.count("*").alias("_n"))
+        .select(F.col("_part").alias("_in"), "_key", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
-    per_part = numbered.groupBy("_part", *keys).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_k_part"), "_first", "_before"
-    )
-    cond = numbered["_part"] == offsets["_k_part"]
-    for k in keys:
-        cond = cond & numbered[k].eqNullSafe(offsets[f"_k_{k}"])
-    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
-    return numbered.join(offsets, cond).select(*df.columns, rank.alias(name))
-
-
-def _order_struct(order: Sequence[str], payload: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in payload])
+    in_slice = F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*sort[len(keys) :]))
+    numbered = sliced.withColumn("_row", in_slice)
+    same = (F.col("_part") == F.col("_in")) & (key == F.col("_key"))
+    rank = F.col("_row") + F.coalesce("_before", F.lit(0))
+    return numbered.join(F.broadcast(offsets), same, "left").select(*df.columns, rank.cast("long").alias(name))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct ``keys`` value (NULLs together): the greatest by ``order``.
 
-    Computed as ``max(struct(order..., row...))`` per key, a hash aggregate with a partial
-    (map-side) step, so a hot key is reduced to one row per task before any shuffle. The
-    order columns must be non-NULL; ties on the full order keep any one of the tied rows.
+    Computed as ``max(struct(order..., other columns...))`` per key, an aggregate with a partial
+    (map-side) step, so a hot key is reduced to one row per task before any shuffle. Every column of
+    ``df`` is carried along, so pass only those needed. The order columns must be non-NULL; ties on
+    the full order keep any one of the tied rows.
     """
-    payload = [c for c in df.columns if c not in keys]
-    best = F.max(_order_struct(order, payload)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
+    others = [c for c in df.columns if c not in keys and c not in order]
+    best = F.max(F.struct(*order, *others)).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*[c if c in keys else F.col(f"_best.{c}") for c in df.columns])
 
 
 def mark_first_per_key(df: DataFrame, keys: Sequence[str], position: str, flag: str) -> DataFrame:

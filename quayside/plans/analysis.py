@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.dedup import rank_by_key
 from quayside.operators.profiling import approx_distinct
 from quayside.plans.staging import BUILD_MART_SQL, BUILD_STAGING_SQL
 from quayside.sources.landing import JSON_ELEMENTS_SQL, SCAN_JSON_BOOKINGS_SQL, classify_documents
@@ -135,7 +136,7 @@ def approx_top_locations(mart: DataFrame, share: float = 0.0075) -> DataFrame:
     location costs nothing extra; the threshold sits between the 0.5% and 1% marks.
     """
     counts = mart.groupBy("location").agg(F.count(F.lit(1)).alias("n"))
-    total = mart.agg(F.count(F.lit(1)).alias("_total"))
+    total = counts.agg(F.sum("n").alias("_total"))
     return _with_total(counts, total).filter(F.col("n") >= F.col("_total") * share).select(
         "location", F.col("n").cast("double").alias("approx_bookings")
     )
@@ -146,6 +147,25 @@ def approx_distinct_venues(staging: DataFrame, lg_k: int = 14) -> DataFrame:
     return staging.groupBy("location").agg(approx_distinct(F.col("name"), lg_k).alias("approx_venues"))
 
 
+def suspicious_prices(mart: DataFrame, reach: int = 3) -> DataFrame:
+    """Bookings priced more than ``reach`` quartile distances above the upper quartile of their type.
+
+    Prices of 0 stand for missing ones and are left out. Quartiles are exact: the prices at the ranks
+    that a quarter and three quarters of a type's rows make up. Ranks come from :func:`rank_by_key`,
+    so a type that holds most bookings is spread over many tasks. ``mart`` is read several times and
+    should be a stored table.
+    """
+    priced = mart.filter(F.col("price") > 0)
+    sizes = priced.groupBy("type").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = rank_by_key(priced.select("type", "price"), ["type"], ["price"], name="_rank", descending=False)
+    at = lambda quarters: F.max(F.when(F.col("_rank") == F.ceil(F.col("_n") * quarters / 4), F.col("price"))).cast("decimal(20,0)")
+    quartiles = ranked.join(sizes, "type").groupBy("type").agg(at(1).alias("_q1"), at(3).alias("_q3"))
+    limits = quartiles.select("type", (F.col("_q3") + reach * (F.col("_q3") - F.col("_q1"))).cast("decimal(38,0)").alias("upper_limit"))
+    return priced.join(limits, "type").filter(F.col("price") > F.col("upper_limit")).select(
+        "booking_id", "type", "location", "name", "price", "upper_limit", "source_file"
+    )
+
+
 # --- DuckDB statements of the same results, over the snapshot tables as views (used by the tests) ---
 
 JSON_BOOKING_ANALYSIS_SQL = f"""
@@ -209,3 +229,10 @@ SELECT location, count(*) AS bookings, count(*) / sum(count(*)) OVER () AS share
 DISTINCT_VENUES_PER_LOCATION_SQL = f"""
 SELECT location, count(DISTINCT name) AS venues FROM ({BUILD_STAGING_SQL}) GROUP BY location
 """
+
+SUSPICIOUS_PRICES_SQL = f"""
+WITH m AS (SELECT * FROM ({BUILD_MART_SQL}) WHERE price > 0),
+q AS (SELECT type, quantile_disc(price, 0.25)::HUGEINT AS q1, quantile_disc(price, 0.75)::HUGEINT AS q3 FROM m GROUP BY type)
+SELECT booking_id, type, location, name, price, q3 + 3 * (q3 - q1) AS upper_limit, source_file
+FROM m JOIN q USING (type) WHERE price > q3 + 3 * (q3 - q1)
+"""

@@ -116,6 +116,44 @@ def booking_change_history(committed_raw: DataFrame) -> DataFrame:
     )
 
 
+def booking_value_by_month(changes: DataFrame) -> DataFrame:
+    """How the total booking value moved per UTC month, from the result of :func:`booking_change_history`.
+
+    A version adds its price in the month it starts and, when the next one replaces it, takes it away
+    again in the month it ends. That end is the start of the next version, so both meet in the
+    month of the restatement, and no version has to be joined with the one before it.
+    """
+    first = F.col("version") == 1
+    price = F.col("price").cast("decimal(20,0)")
+    starts = F.struct(
+        F.trunc("valid_from", "month").alias("month"),
+        first.cast("int").alias("new"),
+        F.when(first, price).alias("new_value"),
+        (~first).cast("int").alias("restated"),
+        F.when(~first, price).alias("restated_value"),
+    )
+    none = F.lit(None).cast("decimal(20,0)")
+    ends = F.struct(
+        F.trunc("valid_to", "month").alias("month"),
+        F.lit(0).alias("new"),
+        none.alias("new_value"),
+        F.lit(0).alias("restated"),
+        (-price).cast("decimal(20,0)").alias("restated_value"),
+    )
+    moves = changes.filter(F.col(KEY).isNotNull()).select(F.inline(F.array(starts, ends))).filter(F.col("month").isNotNull())
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,0)")
+    months = moves.groupBy("month").agg(
+        F.sum("new").cast("bigint").alias("new_bookings"),
+        total("new_value").alias("new_value"),
+        F.sum("restated").cast("bigint").alias("restatements"),
+        total("restated_value").alias("restated_value"),
+    )
+    # One row per month.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.sum(F.col("new_value") + F.col("restated_value")).over(so_far).cast("decimal(38,0)")
+    return months.withColumn("closing_value", closing)
+
+
 def staging_replay_by_batch(committed_raw: DataFrame) -> DataFrame:
     """Applies committed batches one at a time (by earliest load time, then batch id) and reports,
     per batch, the ids it inserted, the ids whose staging row it changed, and staging's size after.
@@ -229,3 +267,17 @@ SELECT booking_id, source_file, src_pos, batch_id, loaded_at,
   row_number() OVER (PARTITION BY booking_id ORDER BY loaded_at DESC, source_file DESC, src_pos DESC, batch_id DESC) AS row_num
 FROM raw_bookings
 """
+
+BOOKING_VALUE_BY_MONTH_SQL = f"""
+WITH v AS (
+  SELECT *, price::HUGEINT - lag(price) OVER (PARTITION BY booking_id ORDER BY version) AS change
+  FROM ({BOOKING_CHANGE_HISTORY_SQL}) WHERE booking_id IS NOT NULL
+),
+m AS (
+  SELECT date_trunc('month', valid_from)::DATE AS month,
+    count(*) FILTER (WHERE version = 1) AS new_bookings, COALESCE(sum(price) FILTER (WHERE version = 1), 0) AS new_value,
+    count(*) FILTER (WHERE version > 1) AS restatements, COALESCE(sum(change), 0) AS restated_value
+  FROM v GROUP BY 1
+)
+SELECT *, sum(new_value + restated_value) OVER (ORDER BY month) AS closing_value FROM m
+"""

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.bookings import STAGING_SUITE
-from quayside.config import RAW_COLUMNS, STAGING_SCHEMA
+from quayside.config import APPROVED_TYPES, RAW_COLUMNS, STAGING_SCHEMA
 from quayside.operators.quality import gate_decision, quality_report
 from quayside.plans.ingest import LoadResult, ingest_new_files
-from quayside.plans.staging import build_mart, build_staging
+from quayside.plans.staging import BUILD_MART_SQL, build_mart, build_staging
 from quayside.sources.tables import Landing
-from quayside.sources.warehouse import MART_TABLE, QUALITY_TABLE, STAGING_TABLE, Warehouse
+from quayside.sources.warehouse import MART_TABLE, QUALITY_TABLE, QUARANTINED_BOOKINGS, STAGING_TABLE, Warehouse
 
 
 class GateFailed(RuntimeError):
@@ -38,9 +38,15 @@ def gated_publish(wh: Warehouse, staging: DataFrame | None = None) -> PublishRes
     is replaced by committing a new version, so readers see either the previous mart or the new one;
     on a failed gate the previous mart simply stays current.
     """
-    staging = staging if staging is not None else build_staging(wh.committed_raw_bookings())
-    wh.replace_table(STAGING_TABLE, staging)
-    stored = wh.read_table(STAGING_TABLE, STAGING_SCHEMA)
+    return _publish_if_sound(wh, _store_staging(wh, staging))
+
+
+def _store_staging(wh: Warehouse, staging: DataFrame | None = None) -> DataFrame:
+    wh.replace_table(STAGING_TABLE, staging if staging is not None else build_staging(wh.committed_raw_bookings()))
+    return wh.read_table(STAGING_TABLE, STAGING_SCHEMA)
+
+
+def _publish_if_sound(wh: Warehouse, stored: DataFrame) -> PublishResult:
     wh.replace_table(QUALITY_TABLE, quality_report(stored, STAGING_SUITE))
     report = wh.read_table(QUALITY_TABLE)
     decision = gate_decision(report).collect()[0]
@@ -50,6 +56,20 @@ def gated_publish(wh: Warehouse, staging: DataFrame | None = None) -> PublishRes
     return PublishResult(bool(decision["publish"]), list(decision["blocking_checks"]), report, mart)
 
 
+def publish_after_quarantine(wh: Warehouse) -> PublishResult:
+    """Rebuilds staging, sets bookings without a usable id or type aside, and publishes the others if they pass.
+
+    The bookings set aside go to ``QUARANTINED_BOOKINGS`` with the ``reason``. They are left out
+    altogether: no older version takes their place. The checks run on the remaining rows only.
+    """
+    reason = F.when(F.col("booking_id").isNull(), "no_booking_id").when(
+        ~F.col("type").isin(*APPROVED_TYPES), "unapproved_type"
+    )
+    judged = _store_staging(wh).withColumn("reason", reason)
+    wh.replace_table(QUARANTINED_BOOKINGS, judged.filter(F.col("reason").isNotNull()))
+    return _publish_if_sound(wh, judged.filter(F.col("reason").isNull()).drop("reason"))
+
+
 def publish_by_type(wh: Warehouse, mart: DataFrame, name: str = "marts/marts_bookings_by_type") -> DataFrame:
     """Writes the mart to a folder with one subfolder per booking type and commits it atomically.
 
@@ -94,3 +114,12 @@ def scheduled_run(wh: Warehouse, landing: Landing, raise_on_failure: bool = Fals
     if raise_on_failure and not result.published:
         raise GateFailed(", ".join(result.blocking_checks))
     return load, result
+
+
+# --- DuckDB statement of the mart after a quarantine, over the snapshot tables as views (used by the tests) ---
+
+# With unusable ids and types gone, and prices and ids clean by construction, only an empty rest fails.
+PUBLISH_AFTER_QUARANTINE_SQL = f"""
+SELECT * FROM ({BUILD_MART_SQL})
+WHERE booking_id IS NOT NULL AND type IN ({", ".join(f"'{t}'" for t in APPROVED_TYPES)})
+"""

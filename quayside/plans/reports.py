@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from quayside.config import APPROVED_TYPES, BUSINESS_COLUMNS, DUPLICATE, INVALID, UNKNOWN, VALID
 from quayside.functions import out_of_range, try_float, try_int
 from quayside.operators.profiling import approx_distinct, approx_distinct_profile, column_profile, value_failures
-from quayside.plans.staging import COMMITTED_RAW_SQL, DBL_SQL, INT_SQL, READ_COMMITTED_RAW_SQL
+from quayside.plans.staging import (
+    COMMITTED_RAW_SQL,
+    DBL_SQL,
+    INT_SQL,
+    RANKED_STAGING_SQL,
+    READ_COMMITTED_RAW_SQL,
+    ROW_IDENTITY,
+    build_staging,
+)
 
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
@@ -167,6 +175,36 @@ def approx_distinct_ids(committed: DataFrame, lg_k: int = 16) -> DataFrame:
     return committed.agg(approx_distinct(try_int("booking_id"), lg_k, text=False).alias("distinct_ids"))
 
 
+def record_fate_by_file(raw: DataFrame, rejects: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Where every stored raw row of a file ended up; the counts of a file add up to ``stored``.
+
+    A row is the first of these that fits: of a load that never committed, a repeat of another stored row,
+    rejected, superseded by a newer row of its booking, dropped from the mart for its unknown type, or
+    published. Winners are counted per file, so no row is joined back to the one that replaced it.
+    """
+    batches = ledger.select("batch_id").filter(F.col("batch_id").isNotNull()).distinct().withColumn("_committed", F.lit(True))
+    both = raw.select(*ROW_IDENTITY, F.lit(False).alias("_rejected")).unionByName(
+        rejects.select(*ROW_IDENTITY, F.lit(True).alias("_rejected"))
+    )
+    rows = both.groupBy(*ROW_IDENTITY, "_rejected").agg(F.count(F.lit(1)).alias("_n")).join(batches, "batch_id", "left")
+    committed = F.col("_committed").isNotNull()
+    per_file = rows.groupBy("source_file").agg(
+        F.sum("_n").alias("stored"),
+        F.sum(F.when(committed, 0).otherwise(F.col("_n"))).alias("uncommitted"),
+        F.sum(F.when(committed, F.col("_n") - 1).otherwise(0)).alias("repeated"),
+        F.count_if(committed & F.col("_rejected")).alias("rejected"),
+        F.count_if(committed & ~F.col("_rejected")).alias("_candidates"),
+    )
+    current = build_staging(raw.join(batches, "batch_id", "left_semi"), ["source_file", "type"])
+    unknown = F.col("type") == UNKNOWN
+    winners = current.groupBy("source_file").agg(F.count_if(unknown).alias("unknown_type"), F.count_if(~unknown).alias("published"))
+    return per_file.join(winners, "source_file", "left").na.fill(0, ["unknown_type", "published"]).select(
+        "source_file", "stored", "uncommitted", "repeated", "rejected",
+        (F.col("_candidates") - F.col("unknown_type") - F.col("published")).alias("superseded"),
+        "unknown_type", "published",
+    )
+
+
 # --- DuckDB statements of the same reports, over the snapshot tables as views (used by the tests) ---
 
 _APPROVED = "('attraction', 'hotel', 'restaurant', 'flight', 'unknown')"
@@ -276,3 +314,28 @@ FROM landing_listing l JOIN p ON p.filename = l.file_path
 APPROX_DISTINCT_BOOKINGS_SQL = f"""
 SELECT count(DISTINCT {INT_SQL.format("booking_id")})::DOUBLE AS distinct_ids FROM ({COMMITTED_RAW_SQL})
 """
+
+RECORD_FATE_BY_FILE_SQL = f"""
+WITH stored AS (
+  SELECT *, 'valid' AS route, 'bookings' AS stored_in FROM raw_bookings
+  UNION ALL BY NAME SELECT *, 'rejects' AS stored_in FROM raw_rejects
+),
+numbered AS (
+  SELECT *, batch_id IN (SELECT batch_id FROM processed_files WHERE batch_id IS NOT NULL) AS committed,
+    row_number() OVER (PARTITION BY stored_in, route, booking_id, type, location, name, category, rating, price,
+                       loaded_at, source_file, src_pos, batch_id) AS copy
+  FROM stored
+),
+fates AS (
+  SELECT n.source_file, CASE WHEN NOT committed THEN 'uncommitted' WHEN copy > 1 THEN 'repeated'
+    WHEN stored_in = 'rejects' THEN 'rejected' WHEN w.rn IS NULL THEN 'superseded'
+    WHEN w.type = 'unknown' THEN 'unknown_type' ELSE 'published' END AS fate
+  FROM numbered n LEFT JOIN (SELECT * FROM ({RANKED_STAGING_SQL}) WHERE rn = 1) w
+    ON w.source_file = n.source_file AND w.src_pos = n.src_pos AND w.batch_id = n.batch_id
+)
+SELECT source_file, count(*) AS stored, count(*) FILTER (WHERE fate = 'uncommitted') AS uncommitted,
+  count(*) FILTER (WHERE fate = 'repeated') AS repeated, count(*) FILTER (WHERE fate = 'rejected') AS rejected,
+  count(*) FILTER (WHERE fate = 'superseded') AS superseded, count(*) FILTER (WHERE fate = 'unknown_type') AS unknown_type,
+  count(*) FILTER (WHERE fate = 'published') AS published
+FROM fates GROUP BY source_file
+"""

@@ -8,6 +8,8 @@ NULL id collects every unparseable spelling) is combined on the map side rather
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +57,14 @@ def current_rows(cleaned: DataFrame) -> DataFrame:
     return latest_per_key(cleaned, ["booking_id"], STAGING_ORDER)
 
 
-def build_staging(committed_raw: DataFrame) -> DataFrame:
+def build_staging(committed_raw: DataFrame, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
     """The staging table: one row per booking_id value, the newest by (loaded_at, source_file, src_pos).
 
     Exact repeated raw rows tie on every column, so they count once without a separate distinct.
+    Callers that need few ``columns`` name them, so that no others are read and shuffled.
     """
-    return current_rows(clean_raw(committed_raw)).select(*STAGING_COLUMNS)
+    needed = dict.fromkeys(["booking_id", *STAGING_ORDER, *columns])
+    return current_rows(clean_raw(committed_raw).select(*needed)).select(*columns)
 
 
 def build_staging_audit(committed_raw: DataFrame) -> DataFrame:
@@ -88,18 +92,14 @@ def build_staging_audit(committed_raw: DataFrame) -> DataFrame:
 
 def build_mart(staging: DataFrame) -> DataFrame:
     """The business mart: rows typed exactly 'unknown' are dropped (other types stay, even unapproved
-    or empty ones), ratings outside 0–5 and NaN become NULL, and negative prices 0."""
-    return staging.filter(~F.col("type").eqNullSafe(UNKNOWN)).select(
-        "booking_id",
-        "type",
-        "location",
-        "name",
-        "category",
-        null_out_of_range("rating").alias("rating"),
-        clamp_non_negative("price").cast("bigint").alias("price"),
-        "loaded_at",
-        "source_file",
-    )
+    or empty ones), ratings outside 0–5 and NaN become NULL, and negative prices 0. ``staging`` may have
+    only some of its columns, ``type`` among them."""
+    cleaned = {
+        "rating": null_out_of_range("rating").alias("rating"),
+        "price": clamp_non_negative("price").cast("bigint").alias("price"),
+    }
+    known = staging.filter(~F.col("type").eqNullSafe(UNKNOWN))
+    return known.select(*[cleaned.get(c, F.col(c)) for c in staging.columns])
 
 
 # --- DuckDB statements of the same rules, over the snapshot tables as views (used by the tests) ---

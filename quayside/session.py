@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -33,3 +33,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` once as Parquet in a new shared folder and returns the stored table.
+
+    This cuts lineage: later steps read only the columns they need from storage, also after an
+    executor is lost, and values that depend on how rows were partitioned stay fixed.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

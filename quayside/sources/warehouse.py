@@ -227,3 +227,5 @@ STAGING_TABLE = "staging/stg_bookings"
 MART_TABLE = "marts/marts_bookings"
 QUALITY_TABLE = "staging/quality_report"
 QUARANTINE_TABLE = "raw/quarantined_ids"
+QUARANTINED_BOOKINGS = "staging/quarantined_bookings"
+PREFLIGHT_TABLE = "reports/preflight"
