@@ -31,8 +31,8 @@ JSON, PARQUET = "json", "parquet"
 RECORD_COLUMNS = ["source_file", "src_pos"] + BUSINESS_COLUMNS
 #: Spark's JSON reader accepts these two departures from the standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-#: Positions in a Parquet dataset of several part files: each part starts at a multiple of this.
-ROWS_PER_PART = 1 << 40
+#: Columns of files read with Spark's binary file source.
+BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 # --- discovery ---------------------------------------------------------------------------------
@@ -169,27 +169,45 @@ def _listed_path(path: Column) -> Column:
     return F.regexp_replace(path, "^file:/+", "/")
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in ``folder``, as ``(file_path, is_dir, size_bytes, modified_at)``.
+def plain_folder(folder: str) -> str:
+    return re.sub("^file:/+", "/", folder).rstrip("/")
+
+
+def _readable(paths: list[str]) -> list[str]:
+    """Paths for Spark's readers, which would take brackets and asterisks in file names for patterns."""
+    return [re.sub(r"([][{}*?\\])", r"\\\1", p) for p in paths]
+
 
-    A folder-style Parquet dataset is one row with its total size and latest change. Only names and
-    sizes are read. Spark leaves out names that begin with '_' or '.'. A folder that is not local
-    must be given with its store, such as ``hdfs://host/landing``.
+def _entry(path: Column, folder: str) -> Column:
+    """The file or folder-style dataset directly in ``folder`` that ``path`` is or lies in."""
+    root = plain_folder(folder) + "/"
+    inner = F.substring(path, len(root) + 1, 1 << 30)
+    return F.concat(F.lit(root), F.substring_index(inner, "/", 1))
+
+
+def as_listing(found: DataFrame, folder: str) -> DataFrame:
+    """``(file_path, is_dir, size_bytes, modified_at)`` from rows of Spark's binary file source.
+
+    A folder-style Parquet dataset is one row with its total size and latest change.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    plain_root = re.sub("^file:/+", "/", folder.rstrip("/") + "/")
-    inner = F.substring(_listed_path(F.col("path")), len(plain_root) + 1, 1 << 30)
-    return (
-        found.select(inner.alias("inner"), "length", "modificationTime")
-        .groupBy(F.concat(F.lit(plain_root), F.substring_index("inner", "/", 1)).alias("file_path"))
-        .agg(
-            F.bool_or(F.col("inner").contains("/")).alias("is_dir"),
-            F.sum("length").alias("size_bytes"),
-            F.max("modificationTime").alias("modified_at"),
-        )
+    path = _listed_path(F.col("path"))
+    found = found.select(path.alias("path"), _entry(path, folder).alias("file_path"), "length", "modificationTime")
+    return found.groupBy("file_path").agg(
+        F.bool_or(F.col("path") != F.col("file_path")).alias("is_dir"),
+        F.sum("length").alias("size_bytes"),
+        F.max("modificationTime").alias("modified_at"),
     )
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in ``folder``, as :func:`as_listing` gives them. Only names and sizes are read.
+
+    Spark leaves out names that begin with '_' or '.'. A folder that is not local must be given with
+    its store, such as ``hdfs://host/landing``.
+    """
+    return as_listing(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(*_readable([folder])), folder)
+
+
 def read_json_bodies(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``(file_path, body)`` for JSON files, each file read whole as one row.
 
@@ -198,41 +216,34 @@ def read_json_bodies(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     if not paths:
         return spark.createDataFrame([], "file_path STRING, body STRING")
-    files = spark.read.format("binaryFile").load(paths)
+    files = spark.read.format("binaryFile").load(_readable(paths))
     return files.select(_listed_path(F.col("path")).alias("file_path"), F.col("content").cast("string").alias("body"))
 
 
-def read_parquet_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(file_path, row_index, business columns)`` for flat Parquet files or folder datasets.
+def read_parquet_records(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """``(file_path, row_index, business columns)`` for flat Parquet files or datasets directly in ``folder``.
 
     Files may disagree on column types (an integer price in one, a double in another), which makes
     a single merged read fail. Paths with the same schema are read together and cast to text before
-    the union. In a dataset of several part files, in order of their names, part k starts at
-    position k * ``ROWS_PER_PART``.
+    the union. Positions count on through the part files of a dataset, in order of their names.
     """
     by_schema = defaultdict(list)
-    for path in paths:
+    for path in _readable(paths):
         by_schema[spark.read.parquet(path).schema.json()].append(path)
     out = spark.createDataFrame([], "part STRING, row_index BIGINT, " + ", ".join(f"{c} STRING" for c in BUSINESS_COLUMNS))
     for same in by_schema.values():
         df = spark.read.option("recursiveFileLookup", True).parquet(*same)
         columns = [(F.col(c) if c in df.columns else F.lit(None)).cast("string").alias(c) for c in BUSINESS_COLUMNS]
         out = out.unionByName(df.select(F.col("_metadata.file_path").alias("part"), "_metadata.row_index", *columns))
-    if not paths:
-        return out.withColumnRenamed("part", "file_path")
-    # Listed here without the rows: one line for each part file.
-    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    part = _listed_path(F.col("path"))
-    in_dataset = Window.partitionBy("file_path").orderBy("part")
-    numbered = parts.select(part.alias("part"), F.regexp_extract(part, r"^(.*?\.parquet)(/.*)?$", 1).alias("file_path"))
-    numbered = numbered.withColumn("number", F.row_number().over(in_dataset) - 1)
+    # One row for each part file, with the number of rows in the parts before it.
+    before = Window.partitionBy("file_path").orderBy("name").rowsBetween(Window.unboundedPreceding, -1)
     # Paths of rows come percent-encoded, in which a plus sign stands for itself.
-    decoded = _listed_path(F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B"))))
-    return (
-        out.withColumn("part", decoded)
-        .join(numbered, "part")
-        .select("file_path", (F.col("number") * F.lit(ROWS_PER_PART) + F.col("row_index")).alias("row_index"), *BUSINESS_COLUMNS)
+    name = _listed_path(F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B"))))
+    sizes = out.groupBy("part").agg(F.count(F.lit(1)).alias("n")).withColumn("name", name)
+    begins = sizes.withColumn("file_path", _entry(F.col("name"), folder)).select(
+        "part", "file_path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin")
     )
+    return out.join(begins, "part").select("file_path", (F.col("begin") + F.col("row_index")).alias("row_index"), *BUSINESS_COLUMNS)
 
 
 # --- DuckDB statements of the same rules, over the snapshot tables as views (used by the tests) ---

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.config import LISTING_SCHEMA
-from quayside.plans.ingest import load_files
-from quayside.sources.landing import new_files
+from quayside.plans.ingest import ingest_listed, load_files
+from quayside.sources.landing import BINARY_FILES, as_listing, new_files, plain_folder
 from quayside.sources.tables import Landing
 from quayside.sources.warehouse import LEDGER_SCHEMA, MANIFEST_SCHEMA, REJECTED_SCHEMA, Warehouse
 
@@ -49,6 +49,32 @@ def start_ingest(
     return writer.start()
 
 
+def start_folder_ingest(
+    wh: Warehouse, folder: str, checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Watches a real folder and loads each file once as it appears, also across restarts.
+
+    Only names, sizes and times are streamed; a micro-batch then opens the files that are not in the
+    ledger. Files count however old they are. A file rewritten under its name is not loaded again. A
+    folder-style Parquet dataset has to be moved into place whole, as it is loaded with its first part.
+    """
+    reader = wh.spark.readStream.format("binaryFile").schema(BINARY_FILES).option("recursiveFileLookup", True)
+    # By default files a week older than the newest are passed over.
+    reader = reader.option("maxFileAge", "36500d")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    found = reader.load(folder).select("path", "modificationTime", "length")
+
+    def load_micro_batch(batch: DataFrame, epoch_id: int) -> None:
+        listing = as_listing(batch, folder)
+        if not new_files(listing, wh.ledger(), plain_folder(folder)).isEmpty():
+            ingest_listed(wh, folder, listing)
+
+    writer = found.writeStream.foreachBatch(load_micro_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 minutes")
+    return writer.start()
+
+
 def _manifest_stream(wh: Warehouse) -> DataFrame:
     """Manifest rows of committed loads, whenever the load commits.
 

@@ -3,6 +3,7 @@ load, a failed gate and refused files. All rows here are made up for the test.""
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from quayside.session import scratch_path
 from quayside.sources import landing as lnd
 from quayside.sources.tables import Landing
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming import staging_stream
+from quayside.streaming import landing_stream, staging_stream
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
@@ -154,7 +155,7 @@ def test_refused_documents(spark, wh):
 def test_a_real_folder_is_loaded_once(spark, wh, tmp_path):
     folder = tmp_path / "landing zone"
     folder.mkdir()
-    (folder / "a+b 1%.json").write_text(A_JSON)
+    (folder / "a+b [1] 1%.json").write_text(A_JSON)
     (folder / "notes.txt").write_text("not a booking file")
     (folder / "broken.json").write_text('{"bookings": []} and more')
     rows = spark.createDataFrame(B_ROWS, ROWS_SCHEMA).drop("file_path", "row_index")
@@ -163,9 +164,9 @@ def test_a_real_folder_is_loaded_once(spark, wh, tmp_path):
     result = ingest_folder(wh, str(folder))
     loaded = result.rows().collect()
     per_file = {name: [r for r in loaded if r["source_file"] == f"{folder}/{name}"]
-                for name in ("a+b 1%.json", "two parts.parquet", "whole.parquet")}
+                for name in ("a+b [1] 1%.json", "two parts.parquet", "whole.parquet")}
     assert [len(found) for found in per_file.values()] == [9, 2, 2] and len(loaded) == 13
-    assert len({r["src_pos"] for r in per_file["two parts.parquet"]}) == 2
+    assert {r["src_pos"] for r in per_file["two parts.parquet"]} == {0, 1}
     assert sorted(r["price"] for r in per_file["two parts.parquet"]) == ["-5.0", "35.0"]
     assert [(r["src_pos"], r["price"]) for r in sorted(per_file["whole.parquet"], key=lambda r: r["src_pos"])] == [(0, "35"), (1, "-5")]
     assert [(r["file_path"], r["reason"]) for r in wh.rejected_files().collect()] == [(f"{folder}/broken.json", "malformed")]
@@ -175,6 +176,32 @@ def test_a_real_folder_is_loaded_once(spark, wh, tmp_path):
         backfill_files(wh, make_landing(spark, [], []), chosen)
 
 
+def test_a_watched_folder_is_loaded_once_whatever_the_order(spark, wh, tmp_path):
+    folder = tmp_path / "zone"
+    folder.mkdir()
+
+    def arrive(name, text, days_old):
+        (folder / name).write_text(text)
+        at = (T0 - dt.timedelta(days=days_old)).timestamp()
+        os.utime(folder / name, (at, at))
+
+    def files():
+        landing_stream.start_folder_ingest(wh, str(folder), str(tmp_path / "ckpt"), files_per_trigger=1).awaitTermination()
+        return sorted(r["source_file"].rpartition("/")[2] for r in wh.committed(wh.raw_records()).collect())
+
+    one = lambda i: json.dumps({"bookings": [record(i, "hotel", "Paris", 4, 10)]})
+    arrive("new.json", one(1), 0)
+    arrive("broken.json", "{", 0)  # deliberately cut off, made up for the test
+    arrive("notes.txt", "no bookings", 0)
+    assert files() == ["new.json"]
+    arrive("old.json", one(2), 300)
+    arrive("new.json", one(3), -1)
+    spark.createDataFrame(B_ROWS, ROWS_SCHEMA).repartition(2, "booking_id").write.parquet(str(folder / "set.parquet"))
+    assert files() == ["new.json", "old.json", "set.parquet", "set.parquet"]
+    assert [r["reason"] for r in wh.rejected_files().collect()] == ["malformed"]
+    assert files() == ["new.json", "old.json", "set.parquet", "set.parquet"]
+
+
 def test_only_whole_standard_json_documents_are_accepted(spark):
     # Deliberately broken documents, made up for the test.
     expected = {
