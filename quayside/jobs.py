@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import RAW_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
+from quayside.functions import try_int
 from quayside.operators import quality as checks
 from quayside.operators.dedup import rank_by_key
 from quayside.bookings import NOT_NULL_SEVERITIES, STAGING_SUITE
@@ -41,7 +42,15 @@ from quayside.sources.landing import (
     rejected_documents,
 )
 from quayside.sources.tables import open_landing, open_warehouse, table
-from quayside.sources.warehouse import MART_TABLE, QUALITY_TABLE, QUARANTINE_TABLE, STAGING_TABLE, Warehouse
+from quayside.sources.warehouse import (
+    MART_TABLE,
+    QUALITY_TABLE,
+    QUARANTINE_TABLE,
+    STAGING_TABLE,
+    Warehouse,
+    new_batch_id,
+    utc_now,
+)
 
 # Cut-off moment for the point-in-time jobs (staging as of, change set, incremental upsert).
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -97,7 +106,11 @@ def list_new_files(spark: SparkSession, folder: str) -> DataFrame:
 def reject_malformed_files(spark: SparkSession, folder: str) -> DataFrame:
     land = open_landing(spark, folder)
     fresh = new_files(land.listing, _ledger(spark, folder), land.landing_dir).filter(F.col("format") == "json")
-    return rejected_documents(land.json_docs.join(fresh.select("file_path"), "file_path", "left_semi"))
+    wh = open_warehouse(spark, folder, with_raw=False)
+    refused = rejected_documents(land.json_docs.join(fresh.select("file_path"), "file_path", "left_semi"))
+    now = utc_now()
+    wh.record_rejections(refused, new_batch_id(now), now)
+    return wh.rejected_files().select("file_path", "reason")
 
 
 # --- JSON analysis -----------------------------------------------------------------------------
@@ -351,7 +364,7 @@ def file_arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return compact_raw(open_warehouse(spark, folder), _raw(spark, folder))
+    return compact_raw(open_warehouse(spark, folder))
 
 
 def export_raw_to_external_table(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
@@ -411,6 +424,9 @@ def staging_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_non_numeric_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets raw rows without a numeric booking id aside and rebuilds staging from the others."""
     wh = open_warehouse(spark, folder)
-    wh.replace_table(QUARANTINE_TABLE, history.non_numeric_id_rows(committed_raw(spark, folder, distinct=True)))
+    rows = committed_raw(spark, folder, distinct=True)
+    wh.replace_table(QUARANTINE_TABLE, history.non_numeric_id_rows(rows))
+    wh.replace_table(STAGING_TABLE, build_staging(rows.filter(try_int("booking_id").isNotNull())))
     return wh.read_table(QUARANTINE_TABLE)

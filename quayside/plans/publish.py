@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.bookings import STAGING_SUITE
-from quayside.config import APPROVED_TYPES, RAW_COLUMNS, STAGING_SCHEMA
+from quayside.config import APPROVED_TYPES, STAGING_SCHEMA
 from quayside.operators.quality import gate_decision, quality_report
 from quayside.plans.ingest import LoadResult, ingest_new_files
 from quayside.plans.staging import BUILD_MART_SQL, build_mart, build_staging
 from quayside.sources.tables import Landing
-from quayside.sources.warehouse import MART_TABLE, QUALITY_TABLE, QUARANTINED_BOOKINGS, STAGING_TABLE, Warehouse
+from quayside.sources.warehouse import (
+    COMPACTED_TABLE,
+    MART_TABLE,
+    QUALITY_TABLE,
+    QUARANTINED_BOOKINGS,
+    STAGING_TABLE,
+    Warehouse,
+)
 
 
 class GateFailed(RuntimeError):
@@ -83,16 +90,19 @@ def publish_by_type(wh: Warehouse, mart: DataFrame, name: str = "marts/marts_boo
     return wh.spark.read.parquet(location).drop("type_part").select(*STAGING_SCHEMA.fieldNames())
 
 
-def compact_raw(wh: Warehouse, raw: DataFrame, name: str = "raw/bookings_compacted") -> DataFrame:
-    """Rewrites raw rows into fewer, larger files, one folder per UTC load date, and commits the new
-    layout atomically. Rows are range-partitioned on (load date, file, position) so a date holding
-    a large share of rows is split across tasks instead of landing in one, and files come out
-    sorted by their natural read order. Every row is kept, repeats included."""
-    laid_out = raw.select(*RAW_COLUMNS).withColumn("load_date", F.to_date("loaded_at")).repartitionByRange(
-        "load_date", "source_file", "src_pos"
-    )
-    location = wh.replace_table(name, laid_out.sortWithinPartitions("load_date", "source_file", "src_pos"), partition_by=["load_date"])
-    return wh.spark.read.parquet(location).select(*RAW_COLUMNS)
+def compact_raw(wh: Warehouse) -> DataFrame:
+    """Rewrites the valid raw rows of committed loads into fewer, larger files and returns the whole raw table.
+
+    There is one folder per UTC load date. Rows are range-partitioned on (load date, file, position) so
+    a date holding a large share of rows is split across tasks instead of landing in one. Every row is
+    kept, repeats included. The new files take the place of the old ones in one commit; loads that are
+    still being written, or never finished, stay where they are.
+    """
+    order = ["load_date", "source_file", "src_pos"]
+    rows = wh.committed_raw_bookings().withColumn("load_date", F.to_date("loaded_at"))
+    laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    wh.replace_table(COMPACTED_TABLE, laid_out, partition_by=["load_date"])
+    return wh.raw_bookings()
 
 
 def next_load_time(wh: Warehouse) -> dt.datetime:

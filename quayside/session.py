@@ -17,11 +17,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep intermediate tables write there, so executors on any host see
-    the same files. When the setting is absent (a local session in tests), a fresh folder is
-    created and registered, which is the only case where this module picks a location itself.
+    the same files. Only a local session, as in tests, may do without it: a fresh folder is then
+    created and registered. On a cluster a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all hosts share")
         root = tempfile.mkdtemp(prefix="quayside-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -121,7 +121,20 @@ class Warehouse:
     # --- raw layer ----------------------------------------------------------------------------
 
     def raw_records(self) -> DataFrame:
-        """All raw rows with their ``route``, committed or not, as stored (repeats included)."""
+        """All raw rows with their ``route``, committed or not, as stored (repeats included).
+
+        Valid rows of compacted loads are read from the compacted table instead of the load's own files.
+        """
+        stored = self._loaded_records()
+        compacted = self.read_table(COMPACTED_TABLE)
+        if compacted is None:
+            return stored
+        moved = compacted.select("batch_id", F.lit(VALID).alias("route")).distinct()
+        return stored.join(moved, ["batch_id", "route"], "left_anti").select(*RAW_COLUMNS, "route").unionByName(
+            compacted.select(*RAW_COLUMNS, F.lit(VALID).alias("route"))
+        )
+
+    def _loaded_records(self) -> DataFrame:
         written = self.spark.read.schema(RECORDS_SCHEMA).parquet(self.records_path).select(*RAW_COLUMNS, "route")
         if self._seed_raw_bookings is not None:
             written = written.unionByName(self._seed_raw_bookings.select(*RAW_COLUMNS, F.lit(VALID).alias("route")))
@@ -229,3 +242,4 @@ QUALITY_TABLE = "staging/quality_report"
 QUARANTINE_TABLE = "raw/quarantined_ids"
 QUARANTINED_BOOKINGS = "staging/quarantined_bookings"
 PREFLIGHT_TABLE = "reports/preflight"
+COMPACTED_TABLE = "raw/bookings_compacted"

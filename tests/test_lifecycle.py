@@ -13,7 +13,7 @@ from quayside.config import LISTING_SCHEMA, RAW_SCHEMA
 from quayside.operators.quality import quality_report
 from quayside.operators.routing import route_records
 from quayside.plans.ingest import LoadInterrupted, backfill_files, ingest_folder, ingest_new_files
-from quayside.plans.publish import gated_publish
+from quayside.plans.publish import compact_raw, gated_publish
 from quayside.plans.staging import build_mart, build_staging, build_staging_audit
 from quayside.session import scratch_path
 from quayside.sources import landing as lnd
@@ -134,6 +134,21 @@ def test_failed_gate_keeps_previous_mart(spark, wh):
     assert sorted(r["booking_id"] for r in second.mart.collect()) == [1, 2]
 
 
+def test_compaction_replaces_the_files_of_committed_loads(spark, wh):
+    land = make_landing(spark, [("/land/a.json", A_JSON)], B_ROWS)
+    with pytest.raises(LoadInterrupted):
+        ingest_new_files(wh, land, stop_after="raw")
+    ingest_new_files(wh, land)
+    read = lambda: sorted(map(repr, wh.raw_records().collect()))
+    before = read()
+    assert compact_raw(wh).count() == 16 and read() == before
+    more = json.dumps({"bookings": [record(9, "hotel", "Paris", 4, 10)]})
+    ingest_new_files(wh, make_landing(spark, [("/land/c.json", more)], []))
+    assert len(read()) == len(before) + 1
+    from_load = [f for f in wh.committed_raw_bookings().inputFiles() if "bookings_compacted" in f]
+    assert from_load and compact_raw(wh).count() == 17
+
+
 def test_refused_documents(spark, wh):
     docs = [
         ("/land/empty.json", ""),
