@@ -408,11 +408,10 @@ def incremental_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
     rows = committed_raw(spark, folder)
     wh = open_warehouse(spark, folder)
     as_of = F.lit(AS_OF).cast("timestamp")
-    wh.replace_table("staging/stg_bookings_lineage", history.current_with_lineage(rows.filter(F.col("loaded_at") <= as_of)))
-    stored = wh.read_table("staging/stg_bookings_lineage")
-    merged = history.upsert_staging(stored, clean_raw(rows.filter(F.col("loaded_at") > as_of)))
-    wh.replace_table("staging/stg_bookings_lineage", merged)
-    return wh.read_table("staging/stg_bookings_lineage").select(*STAGING_COLUMNS)
+    history.upsert_stored_staging(wh, rows.filter(F.col("loaded_at") <= as_of))
+    history.upsert_stored_staging(wh, rows.filter(F.col("loaded_at") > as_of))
+    stored = history.stored_staging(wh)
+    return spark.createDataFrame([], STAGING_SCHEMA) if stored is None else stored
 
 
 def staging_replay_by_batch(spark: SparkSession, folder: str) -> DataFrame:

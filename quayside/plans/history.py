@@ -7,8 +7,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quayside.config import STAGING_COLUMNS, STAGING_ORDER
+from quayside.config import RAW_SCHEMA, STAGING_COLUMNS, STAGING_ORDER, STAGING_SCHEMA
 from quayside.functions import try_int
 from quayside.operators.dedup import latest_per_key, rank_by_key
 from quayside.plans.staging import (
@@ -20,8 +21,14 @@ from quayside.plans.staging import (
     build_staging,
     clean_raw,
 )
+from quayside.session import materialize
+from quayside.sources.warehouse import LINEAGE_TABLE, Warehouse
 
 KEY = "booking_id"
+#: Staging rows with the position and load of the raw row they come from.
+LINEAGE_SCHEMA = T.StructType([*STAGING_SCHEMA, RAW_SCHEMA["src_pos"], RAW_SCHEMA["batch_id"]])
+#: Parts of the stored staging table that an upsert replaces on their own. Fixed once a table exists.
+STAGING_BUCKETS = 64
 VALUE_COLUMNS = [c for c in STAGING_COLUMNS if c != KEY]
 
 
@@ -82,6 +89,26 @@ def upsert_staging(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return merged.select(*[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in cols])
 
 
+def upsert_stored_staging(wh: Warehouse, committed_raw: DataFrame) -> None:
+    """Merges newly committed raw rows into the stored staging table and rewrites only the buckets they touch.
+
+    A booking's bucket is the hash of its id. Buckets without new rows keep their files.
+    """
+    bucket = F.pmod(F.xxhash64(KEY), F.lit(STAGING_BUCKETS)).cast("int").alias("bucket")
+    newest = materialize(current_with_lineage(committed_raw).select(*LINEAGE_SCHEMA.fieldNames()), "upsert")
+    touched = [r["bucket"] for r in newest.select(bucket).distinct().collect()]
+    if touched:
+        stored = wh.read_buckets(LINEAGE_TABLE, LINEAGE_SCHEMA, touched)
+        merged = newest if stored is None else upsert_staging(stored, newest)
+        wh.replace_buckets(LINEAGE_TABLE, merged.select("*", bucket), touched)
+
+
+def stored_staging(wh: Warehouse) -> DataFrame | None:
+    """The staging table as kept by :func:`upsert_stored_staging`; None before the first rows."""
+    stored = wh.read_buckets(LINEAGE_TABLE, LINEAGE_SCHEMA)
+    return stored and stored.select(*STAGING_COLUMNS)
+
+
 def staging_lineage(committed_raw: DataFrame) -> DataFrame:
     """Per staging row: the winning raw row's file, position and batch, and how many distinct
     committed raw rows share its id. One aggregate computes both."""

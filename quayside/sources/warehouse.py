@@ -202,18 +202,41 @@ class Warehouse:
 
     def replace_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Writes ``df`` as a new version of table ``name`` and commits it; returns its location."""
-        now = utc_now()
-        location = f"{self.root}/{name}/v{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        location = self._write_version(name, df, partition_by)
+        self._commit({name: location})
+        return location
+
+    def _write_version(self, name: str, df: DataFrame, partition_by: list[str] | None) -> str:
+        location = f"{self.root}/{name}/v{utc_now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
-        version = int(now.timestamp() * 1_000_000)
-        self.spark.createDataFrame([(name, location, now, version)], COMMITS_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.commits_path)
         return location
 
+    def _commit(self, locations: dict[str, str]) -> None:
+        """Makes the given locations current, all at once."""
+        now = utc_now()
+        version = int(now.timestamp() * 1_000_000)
+        rows = [(name, location, now, version) for name, location in locations.items()]
+        self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def replace_buckets(self, name: str, df: DataFrame, buckets: list[int]) -> None:
+        """Replaces only the given buckets of table ``name``; ``df`` holds their rows and the column ``bucket``."""
+        location = self._write_version(name, df.repartition("bucket"), ["bucket"])
+        self._commit({f"{name}/bucket={b}": f"{location}/bucket={b}" for b in buckets})
+
+    def read_buckets(self, name: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame | None:
+        """The current rows of the given buckets, by default of all; None if the table was never written."""
+        commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits_path)
+        latest = commits.filter(F.col("table_name").startswith(f"{name}/bucket=")).groupBy("table_name")
+        current = dict(latest.agg(F.max_by("location", "version")).collect())
+        if not current:
+            return None
+        wanted = current if buckets is None else [f"{name}/bucket={b}" for b in buckets]
+        locations = [current[n] for n in wanted if n in current]
+        return self.spark.read.schema(schema).parquet(*locations) if locations else self.spark.createDataFrame([], schema)
+
     def table_location(self, name: str) -> str | None:
         """Location of the latest committed version of ``name``, or None if it was never written."""
         rows = (
@@ -243,3 +266,4 @@ QUARANTINE_TABLE = "raw/quarantined_ids"
 QUARANTINED_BOOKINGS = "staging/quarantined_bookings"
 PREFLIGHT_TABLE = "reports/preflight"
 COMPACTED_TABLE = "raw/bookings_compacted"
+LINEAGE_TABLE = "staging/stg_bookings_lineage"

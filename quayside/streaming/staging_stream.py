@@ -18,13 +18,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.bookings import STAGING_SUITE
-from quayside.config import RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA, VALID
+from quayside.config import RAW_COLUMNS, RAW_SCHEMA, STAGING_SCHEMA, VALID
 from quayside.operators.quality import gate_decision, quality_report
-from quayside.plans.history import upsert_staging
-from quayside.plans.staging import build_mart, clean_raw
+from quayside.plans.history import stored_staging, upsert_stored_staging
+from quayside.plans.staging import build_mart
 from quayside.sources.warehouse import LEDGER_SCHEMA, MART_TABLE, QUALITY_TABLE, Warehouse
 
-LINEAGE_TABLE = "staging/stg_bookings_lineage"
 WAITING_TABLE = "staging/rows_awaiting_ledger"
 
 
@@ -45,13 +44,6 @@ def _ledger_entries(wh: Warehouse) -> DataFrame:
     return entries.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA])
 
 
-def stored_staging(wh: Warehouse) -> DataFrame:
-    stored = wh.read_table(LINEAGE_TABLE)
-    if stored is None:
-        return None
-    return stored.select(*STAGING_COLUMNS)
-
-
 def start_staging(
     wh: Warehouse, rows: DataFrame, checkpoint: str, report: bool = False, publish: bool = False
 ) -> StreamingQuery:
@@ -73,13 +65,7 @@ def start_staging(
         wh.replace_table(WAITING_TABLE, rows.join(batches, "batch_id", "left_anti").select(*RAW_COLUMNS))
 
     def upsert(committed: DataFrame) -> None:
-        candidates = clean_raw(committed)
-        current = wh.read_table(LINEAGE_TABLE)
-        if current is None:
-            current = wh.spark.createDataFrame([], candidates.schema).select(
-                *STAGING_COLUMNS, "src_pos", "batch_id"
-            )
-        wh.replace_table(LINEAGE_TABLE, upsert_staging(current, candidates))
+        upsert_stored_staging(wh, committed)
         if report or publish:
             staging = stored_staging(wh)
             wh.replace_table(QUALITY_TABLE, quality_report(staging, STAGING_SUITE))

@@ -12,8 +12,9 @@ from quayside.bookings import STAGING_SUITE
 from quayside.config import LISTING_SCHEMA, RAW_SCHEMA
 from quayside.operators.quality import quality_report
 from quayside.operators.routing import route_records
+from quayside.plans.history import stored_staging, upsert_stored_staging
 from quayside.plans.ingest import LoadInterrupted, backfill_files, ingest_folder, ingest_new_files
-from quayside.plans.publish import compact_raw, gated_publish
+from quayside.plans.publish import compact_raw, gated_publish, scheduled_run
 from quayside.plans.staging import build_mart, build_staging, build_staging_audit
 from quayside.session import scratch_path
 from quayside.sources import landing as lnd
@@ -256,7 +257,7 @@ def test_rows_that_arrive_before_their_ledger_entry_reach_staging(spark, tmp_pat
     def run():
         rows = staging_stream.raw_rows(spark, warehouse.records_path)
         staging_stream.start_staging(warehouse, rows, str(tmp_path / "ckpt")).awaitTermination()
-        stored = staging_stream.stored_staging(warehouse)
+        stored = stored_staging(warehouse)
         return sorted((r.booking_id, r.price) for r in stored.collect()) if stored else []
 
     warehouse.append_raw(raw("b1", [("1", "200", "valid"), ("1", "250", "duplicate"), (None, "9", "invalid")]))
@@ -282,3 +283,34 @@ def test_only_one_of_repeated_or_fileless_records_is_kept(spark):
         ("valid", "", 5),
         ("valid", "f", 0),
     ]
+
+
+def test_an_upsert_leaves_untouched_buckets_as_they_were(spark, wh):
+    docs = lambda name, ids, price: make_landing(
+        spark, [(f"/land/{name}.json", json.dumps({"bookings": [record(i, "hotel", "Paris", 4, price) for i in ids]}))], []
+    )
+    files = lambda: set(stored_staging(wh).inputFiles())
+    upsert_stored_staging(wh, ingest_rows(wh, docs("a", range(200), 10), T0))
+    before = files()
+    upsert_stored_staging(wh, ingest_rows(wh, docs("b", [7, 500], 20), T0 + dt.timedelta(days=1)))
+    assert len(before - files()) in (1, 2) and len(files() - before) in (1, 2)
+    assert sorted(stored_staging(wh).collect()) == sorted(build_staging(wh.committed_raw_bookings()).collect())
+
+
+def ingest_rows(wh, land, at):
+    batch = ingest_new_files(wh, land, loaded_at=at).batch_id
+    return wh.committed_raw_bookings().filter(F.col("batch_id") == batch)
+
+
+def test_a_sound_load_is_published_by_schedule_and_by_stream(spark, wh, tmp_path):
+    doc = json.dumps({"bookings": [record(1, "hotel", "Paris", 9, 200), record(2, None, "Oslo", 3, 90)]})
+    load, result = scheduled_run(wh, make_landing(spark, [("/land/ok.json", doc)], []))
+    assert result.published and [(r["booking_id"], r["rating"]) for r in result.mart.collect()] == [(1, None)]
+    assert {r["status"] for r in result.report.collect()} == {"pass", "warn"}
+    later, _ = scheduled_run(wh, make_landing(spark, [("/land/ok.json", doc)], []))
+    assert later.loaded_at > load.loaded_at
+    streamed = Warehouse(spark, str(tmp_path / "wh")).create_layers()
+    ingest_new_files(streamed, make_landing(spark, [("/land/ok.json", doc)], []))
+    rows = staging_stream.raw_rows(spark, streamed.records_path)
+    staging_stream.start_staging(streamed, rows, str(tmp_path / "ckpt"), publish=True).awaitTermination()
+    assert [r["booking_id"] for r in staging_stream.current_mart(streamed).collect()] == [1]
