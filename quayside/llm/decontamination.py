@@ -15,9 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import materialize
+
 WINDOW_WORDS = 10
-#: Benchmark text that one pass over the corpus searches for; more text takes more passes.
-BLOCK_BYTES = 32 << 20
+#: Benchmark characters that one pass over the corpus searches for; more text takes more passes. The
+#: tables of a pass take about 100 bytes for each of them in every Python worker.
+BLOCK_CHARS = 2 << 20
 
 # A-Z becomes a-z; all other ASCII but letters and digits separates words; other characters stay.
 _LETTERS = b"abcdefghijklmnopqrstuvwxyz"
@@ -120,7 +123,7 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[t
     size = 0
     rows = benchmark.select(F.col(id_col).cast("string"), text_col).where(F.col(text_col).isNotNull()).distinct()
     for item, text in rows.toLocalIterator():
-        if block and size + len(text) > BLOCK_BYTES:
+        if block and size + len(text) > BLOCK_CHARS:
             yield block
             block, size = [], 0
         block.append((item, text))
@@ -142,14 +145,16 @@ def find_benchmark_items(
     items with occurring windows as sorted, distinct strings. An item of fewer than ``window_words``
     words is one window. NULL texts have no words; NULL item ids are left out of ``item_ids`` though
     their windows count. Repeated rows are treated alike. The benchmark is the query set: it is read
-    in blocks of at most ``BLOCK_BYTES``, and each block is searched for in the whole of ``df``.
-    No row is shuffled.
+    in blocks of at most ``BLOCK_CHARS``, and each block is searched for in the whole of ``df``.
+    No row is shuffled; between blocks the rows are stored.
     """
     columns = df.columns
     plain = df.toDF(*[f"c{k}" for k in range(len(columns))])
     text = F.col(f"c{columns.index(text_col)}")
     scans = []
     for k, block in enumerate(_blocks(benchmark, item_id_col, item_text_col)):
+        if k:  # Stored first, so that a worker holds the tables of one block only.
+            plain = materialize(plain, "benchmark-pass")
         plain = plain.withColumn(f"scan{k}", _scan_column(df.sparkSession, block, window_words, text))
         scans.append(F.col(f"scan{k}"))
     if len(scans) == 1:
