@@ -37,7 +37,7 @@ CONTEXT_WORDS = 6
 #: Labelled texts of each class that the lexicon and the model learn from.
 SAMPLE_PER_CLASS = 5000
 SIGNATURES = 6
-SHORTEST_STEM, LONGEST_STEM, SHORTEST_MISSPELT = 4, 12, 5
+SHORTEST_STEM, LONGEST_STEM = 4, 12
 #: How many times more often than in clean texts an entry has to occur in toxic ones.
 LEAST_RATIO = 20
 TOXIC_FROM = 0.7
@@ -98,22 +98,26 @@ class LexiconAutomaton:
         self.moves[number][letter] = self.numbers[key]
         return self.numbers[key]
 
-    def matches(self, word: str) -> bool:
-        number = 0
-        for letter in word:
+    def form(self, word: str) -> str | None:
+        """What of ``word`` matches an entry: the word, or the longest beginning (with ``*``) that matches a stem."""
+        number, found = 0, None
+        for k, letter in enumerate(word, 1):
             to = self.moves[number].get(letter)
             number = self._move(number, letter) if to is None else to
             state = self.states[number]
             if not state:
-                return False
+                return found
             if not self.stem_ends.isdisjoint(state):
-                return True
-        return not self.word_ends.isdisjoint(self.states[number])
+                found = word[:k] + "*"
+        return found if self.word_ends.isdisjoint(self.states[number]) else word
+
+    def matches(self, word: str) -> bool:
+        return self.form(word) is not None
 
 
 @dataclass
 class ToxicityModel:
-    """What scoring needs: lexicon entries, words that only look misspelt, and the weights."""
+    """What scoring needs: lexicon entries, forms that only look misspelt, and the weights."""
 
     entries: list[str]
     exceptions: frozenset[str] = frozenset()
@@ -121,36 +125,44 @@ class ToxicityModel:
 
 
 class Scorer:
-    """Scores single texts with a model; remembers what kind of hit a word is."""
+    """Scores single texts with a model; remembers what kind of hit a word is.
+
+    Misspelt hits go by the form that :meth:`LexiconAutomaton.form` returns, so that all words with one
+    beginning are excused together.
+    """
 
     def __init__(self, model: ToxicityModel):
         self.model = model
         self.plain = LexiconAutomaton(model.entries, 0)
-        words = [e for e in model.entries if not e.endswith("*") and len(e) >= SHORTEST_MISSPELT]
-        self.misspelt = LexiconAutomaton(words, 1)
+        self.misspelt = LexiconAutomaton(model.entries, 1)
         self.seen: dict[str, int] = {}
 
     def kind(self, word: str) -> int:
         """2 for a lexicon entry, 1 for a misspelt one, else 0."""
         if self.plain.matches(word):
             return 2
-        return int(word not in self.model.exceptions and self.misspelt.matches(word))
+        form = self.misspelt.form(word)
+        return int(form is not None and form not in self.model.exceptions)
 
-    def hits(self, text: str | None) -> tuple[int, int, int, list[str]]:
-        """Numbers of plain, misspelt and quoted hits, and the misspelt words."""
-        lower = (text or "").lower()
+    def found(self, lower: str) -> list[str]:
+        """The different words of a lower-case text that are hits."""
         words = set(_WORDS(lower))
         if len(self.seen) > _CACHED_WORDS:
             self.seen = {}
         for word in words.difference(self.seen):
             self.seen[word] = self.kind(word)
-        found = [w for w in words if self.seen[w]]
+        return [w for w in words if self.seen[w]]
+
+    def hits(self, text: str | None) -> tuple[int, int, int, list[str]]:
+        """Numbers of plain, misspelt and quoted hits, and the misspelt forms."""
+        lower = (text or "").lower()
+        found = self.found(lower)
         if not found:
             return 0, 0, 0, []
         counts = [0, 0, 0]
         for hit in re.finditer(rf"\b(?:{'|'.join(sorted(map(re.escape, found)))})\b", lower):
             counts[2 if is_quoted(lower, hit.start(), hit.end()) else 2 - self.seen[hit[0]]] += 1
-        return counts[0], counts[1], counts[2], [w for w in found if self.seen[w] == 1]
+        return counts[0], counts[1], counts[2], [self.misspelt.form(w) for w in found if self.seen[w] == 1]
 
     def score(self, text: str | None) -> float:
         z = float(np.dot(self.model.weights, _features(*self.hits(text)[:3])))
@@ -271,13 +283,16 @@ def learn_toxicity(df: DataFrame, id_col: str, text_col: str, labels: DataFrame)
             yield hits.assign(toxic=batch["toxic"].to_numpy())
 
     hits = sample.mapInPandas(count_hits, "plain int, misspelt int, quoted int, words array<string>, toxic int").collect()
+    # What clean texts use is no misspelling.
+    model.exceptions = frozenset(w for r in hits if not r.toxic for w in r.words)
     if not hits:
         return model
-    # A word that clean texts use is no misspelling.
-    model.exceptions = frozenset(w for r in hits if not r.toxic for w in r.words)
     left = [0 if model.exceptions.issuperset(r.words) else r.misspelt for r in hits]
-    features = np.array([_features(r.plain, n, r.quoted) for r, n in zip(hits, left, strict=True)])
-    model.weights = fit_weights(features, np.array([r.toxic for r in hits], dtype=float))
+    rows = [(_features(r.plain, n, r.quoted), r.toxic) for r, n in zip(hits, left, strict=True)]
+    # Labelled texts hold too few misspellings to weigh them, so toxic texts also count as misspelt throughout.
+    rows += [(_features(0, r.plain + n, r.quoted), 1) for r, n in zip(hits, left, strict=True) if r.toxic]
+    features, toxic = zip(*rows, strict=True)
+    model.weights = fit_weights(np.array(features), np.array(toxic, dtype=float))
     return model
 
 
