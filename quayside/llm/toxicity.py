@@ -38,6 +38,8 @@ CONTEXT_WORDS = 6
 SAMPLE_PER_CLASS = 5000
 SIGNATURES = 6
 SHORTEST_STEM, LONGEST_STEM = 4, 12
+#: A form that only looks misspelt is in ordinary use if so many texts have it, and most of them no other hit.
+LEAST_USES, HARMLESS_SHARE = 3, 0.75
 #: How many times more often than in clean texts an entry has to occur in toxic ones.
 LEAST_RATIO = 20
 TOXIC_FROM = 0.7
@@ -258,12 +260,37 @@ def fit_weights(rows: np.ndarray, toxic: np.ndarray) -> list[float]:
     return weights.tolist()
 
 
+def _ordinary_forms(df: DataFrame, text_col: str, model: ToxicityModel) -> frozenset[str]:
+    """Misspelt forms that the texts of ``df`` use as words of their own.
+
+    Abuse seldom comes alone: misspelt insults stand beside other hits, ordinary words do not.
+    """
+
+    def count_forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer, texts, alone = Scorer(model), Counter(), Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found = scorer.found((text or "").lower())
+                forms = {scorer.misspelt.form(w) for w in found if scorer.seen[w] == 1}
+                texts.update(forms)
+                if len(found) == 1:
+                    alone.update(forms)
+        if texts:
+            yield pd.DataFrame([(f, n, alone[f]) for f, n in texts.items()], columns=["form", "n", "alone"], dtype=object)
+
+    counted = df.select(F.col(text_col).alias("text")).mapInPandas(count_forms, "form string, n long, alone long")
+    used = counted.groupBy("form").agg(F.sum("n").alias("n"), F.sum("alone").alias("alone"))
+    # Few forms lie within one edit of an entry, however large the corpus.
+    ordinary = used.where((F.col("alone") >= LEAST_USES) & (F.col("alone") >= HARMLESS_SHARE * F.col("n")))
+    return frozenset(r.form for r in ordinary.select("form").collect())
+
+
 def learn_toxicity(df: DataFrame, id_col: str, text_col: str, labels: DataFrame) -> ToxicityModel:
     """Learns lexicon entries and weights from the texts that ``labels`` (id and ``toxic``) marks.
 
     Uses at most ``SAMPLE_PER_CLASS`` texts of each class, picked by the hash of their id. NULL labels
     are ignored; of contradicting labels toxic wins. Without labels, the known insults and prior
-    weights remain.
+    weights remain. Which words only look misspelt is counted over all texts of ``df``.
     """
     sample = _sample(df, id_col, text_col, labels)
     texts = dict(sample.groupBy("toxic").count().collect())
@@ -285,6 +312,7 @@ def learn_toxicity(df: DataFrame, id_col: str, text_col: str, labels: DataFrame)
     hits = sample.mapInPandas(count_hits, "plain int, misspelt int, quoted int, words array<string>, toxic int").collect()
     # What clean texts use is no misspelling.
     model.exceptions = frozenset(w for r in hits if not r.toxic for w in r.words)
+    model.exceptions |= _ordinary_forms(df, text_col, model)
     if not hits:
         return model
     left = [0 if model.exceptions.issuperset(r.words) else r.misspelt for r in hits]
