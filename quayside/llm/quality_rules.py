@@ -21,8 +21,8 @@ MOST_REPEATED_PERCENT = 20
 LEAST_TEXTS = 500
 #: A measure fails beyond the quartiles by so many times their distance, and by the slack at least.
 SPREAD = 4.0
-#: Each measure and its slack: a repeated line in a short text, say, is no sign of junk yet.
-MEASURES = {"word_length": 3.0, "symbol_share": 0.1, "dup_line_share": 0.5, "repeat_share": 0.2}
+#: Each measure and its slack.
+MEASURES = {"word_length": 3.0, "symbol_share": 0.1, "dup_line_share": 0.1, "repeat_share": 0.1}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -106,12 +106,14 @@ def judge_quality(df: DataFrame, id_col: str, text_col: str, lang_col: str, sour
 
     A text fails outright with fewer than ten words or if over a fifth of its words repeat. Any other
     is kept unless a measure lies far outside the usual range of its language and source. NULL
-    languages and sources are groups like any other. Repeated rows are judged alike, and an empty
+    languages and sources are groups like any other. One repeated line is no sign of junk yet: it and
+    its share of the words are left out of the measures, which matters in texts of few lines only. Repeated rows are judged alike, and an empty
     table gives an empty result. Texts never leave the scan: sketches and joins see numbers only.
     """
     m = F.col("m")
     share = lambda part, total: F.coalesce(m[part] / F.nullif(m[total], F.lit(0)), F.lit(0.0))
     few = m["n_words"] < SHORTEST
+    one_line = F.when(m["n_dup_lines"] > 0, 1 / m["n_lines"]).otherwise(0.0)
     measured = materialize(
         df.select(
             F.col(id_col).alias("id"),
@@ -126,8 +128,9 @@ def judge_quality(df: DataFrame, id_col: str, text_col: str, lang_col: str, sour
             (few | (100 * m["n_repeat_words"] > MOST_REPEATED_PERCENT * m["n_words"])).alias("base_failed"),
             share("word_chars", "n_words").alias("word_length"),
             share("n_symbols", "word_chars").alias("symbol_share"),
-            share("n_dup_lines", "n_lines").alias("dup_line_share"),
-            share("n_repeat_words", "n_words").alias("repeat_share"),
+            (share("n_dup_lines", "n_lines") - one_line).alias("dup_line_share"),
+            # A line and its copy both count as repeated words.
+            F.greatest(share("n_repeat_words", "n_words") - 2 * one_line, F.lit(0.0)).alias("repeat_share"),
         ),
         "measures",
     )
