@@ -29,6 +29,7 @@ FURNITURE_WORDS = frozenset(
     "newsletter subscribe signup sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments "
     "disqus respond related share sharing social toolbar pagination pager".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold running text; inside an article they are its content even if a site repeats them.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd td th caption figcaption".split())
 CONTAINERS = frozenset(
@@ -103,7 +104,10 @@ class _Blocks(HTMLParser):
         for e in self.open:
             e.digest.update(tag)
         if tag not in VOID:
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else ""
+            # Inside an article, ids of headings and sections are often made from the heading's words.
+            titled = (tag in HEADINGS or tag == "section") and bool(self.open) and self.open[-1].article
+            telling = ("class", "role") if titled else ("class", "id", "role")
+            names = " ".join(v for k, v in attrs if v and k in telling).lower() if attrs else ""
             marked = bool(names) and tag in BLOCKS | {"span", "a"} and not FURNITURE_WORDS.isdisjoint(_WORD.findall(names))
             keep = tag in ("html", "body", "article", "main")
             self.open.append(_Element(tag, self.open[-1] if self.open else None, marked and not keep))
