@@ -55,7 +55,7 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("article", "digest", "furniture", "removable", "tag")
+    __slots__ = ("article", "content", "digest", "furniture", "removable", "tag")
 
     def __init__(self, tag: str, parent: _Element | None, marked: bool):
         self.tag = tag
@@ -66,6 +66,8 @@ class _Element:
         self.removable = tag in BLOCKS and tag not in ("html", "body", "article", "main")
         self.removable &= not (self.article and tag in TEXT_BLOCKS)
         self.digest = xxhash.xxh64(tag)
+        #: The text of the nearest article around, without furniture such as adverts.
+        self.content = xxhash.xxh64() if tag in ("article", "main") else parent.content if parent else None
 
 
 class _Blocks(HTMLParser):
@@ -127,10 +129,12 @@ class _Blocks(HTMLParser):
             e.digest.update(raw)
         if not (self.open and self.open[-1].furniture):
             self.parts.append(data)
+            if self.open and self.open[-1].content and not data.isspace():
+                self.open[-1].content.update(raw)
 
 
-def text_blocks(html: str | None) -> list[tuple[str, list[int]]]:
-    """Text blocks in page order, each with the hashes of the subtrees around it.
+def text_blocks(html: str | None) -> list[tuple[str, list[int], list[int | None]]]:
+    """Text blocks in page order, each with the hashes of the subtrees around it and of the articles these are in.
 
     If the page has an article or main element with text, only blocks inside one count.
     """
@@ -139,8 +143,11 @@ def text_blocks(html: str | None) -> list[tuple[str, list[int]]]:
     parser.close()
     parser.flush()
     inside = [b for b in parser.blocks if b[1]] or parser.blocks
-    signed = lambda e: e.digest.intdigest() - (1 << 63)
-    return [(text, [signed(e) for e in around]) for text, _, around in inside]
+    signed = lambda digest: digest.intdigest() - (1 << 63)
+    return [
+        (text, [signed(e.digest) for e in around], [signed(e.content) if e.content else None for e in around])
+        for text, _, around in inside
+    ]
 
 
 def extract_main_text(df: DataFrame, html_col: str, url_col: str) -> DataFrame:
@@ -148,16 +155,16 @@ def extract_main_text(df: DataFrame, html_col: str, url_col: str) -> DataFrame:
 
     Character references are decoded and white space inside a block becomes one space. A subtree is
     dropped if it recurs on ``TEMPLATE_SHARE`` of the host's different pages and on at least
-    ``TEMPLATE_PAGES``; paragraphs and headings of an article stay even then. NULL pages and pages
+    ``TEMPLATE_PAGES``, where copies of one article count once for what is inside it; paragraphs and headings of an article stay even then. NULL pages and pages
     without text give an empty text. Pages with a NULL or unreadable URL count as one host. Repeated
     pages are counted once and all returned; an empty table gives an empty result.
     """
     columns = [c for c in df.columns if c not in (html_col, "text")]
     kept = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(columns)]
 
-    @F.pandas_udf("array<struct<text:string,around:array<bigint>>>")
+    @F.pandas_udf("array<struct<text:string,around:array<bigint>,articles:array<bigint>>>")
     def blocks_of(pages: pd.Series) -> pd.Series:
-        return pd.Series([[{"text": t, "around": a} for t, a in text_blocks(p)] for p in pages], dtype=object)
+        return pd.Series([[{"text": t, "around": a, "articles": c} for t, a, c in text_blocks(p)] for p in pages], dtype=object)
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = materialize(
@@ -167,7 +174,9 @@ def extract_main_text(df: DataFrame, html_col: str, url_col: str) -> DataFrame:
         "pages",
     )
     # A host's list is short: it holds what most of its pages share.
-    subtrees = pages.select("host", "page", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree")).distinct()
+    placed = F.flatten(F.transform("blocks", lambda b: F.arrays_zip(b["around"].alias("subtree"), b["articles"].alias("article"))))
+    placed = pages.select("host", "page", F.explode(F.array_distinct(placed)).alias("at"))
+    subtrees = placed.select("host", F.coalesce("at.article", "page").alias("page"), "at.subtree").distinct()
     sizes = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     least = F.greatest(F.lit(TEMPLATE_PAGES), F.ceil(TEMPLATE_SHARE * F.col("pages")))
     templates = (
