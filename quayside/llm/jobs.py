@@ -175,8 +175,14 @@ def without_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their token ids in place of the text."""
-    ids = byte_bpe.BpeColumns(spark).encode(F.col("text"))
-    return docs.select("doc_id", "lang", "source", ids.alias("token_ids")).withColumn(
-        "n_tokens", F.size("token_ids").cast("long")
+    """The documents with their token ids in place of the text, and whether the ids decode to it (``restored``)."""
+    coded = byte_bpe.BpeColumns(spark).round_trip(F.col("text"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return docs.select("doc_id", "lang", "source", "text", coded.alias("coded")).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == text).alias("restored"),
     )
