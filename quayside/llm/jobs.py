@@ -1,8 +1,8 @@
 """Runnable corpus jobs: each applies one operator to a folder of tables and returns its result.
 
 The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id,
-turn, role, text). Long results such as token ids or spans are returned as digests, so that runs can
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn,
+role, text) and ``embeddings`` (vec_id, embedding). Long results such as token ids or spans are returned as digests, so that runs can
 be compared cheaply; call the operators themselves for the full values.
 """
 
@@ -17,6 +17,8 @@ from quayside.llm import (
     decontamination,
     html_text,
     license_scan,
+    neighbours,
+    phrases,
     quality_rules,
     secret_scan,
     sharding,
@@ -155,6 +157,18 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    found = neighbours.nearest_neighbours(vectors, "vec_id", "embedding", "vec_id % 100 = 0", k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language: phrases of up to four words that occur thirty times."""
+    return phrases.find_collocations(table(spark, folder, "documents"), "text", "lang")
+
+
 # Stages of the corpus pipeline: each takes the documents that the one before left.
 
 
