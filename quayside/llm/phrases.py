@@ -20,18 +20,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.session import materialize
 
 #: Bytes of text in a shard. A longer piece of text without any separator is still indexed whole.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 4_000_000
+#: Size of the filter that keeps rare word pairs from being lengthened.
+PAIR_BITS = 1 << 26
 UNDETERMINED = "und"
 #: Lower-cases ASCII letters, ends a piece at punctuation and line breaks, and makes tabs spaces.
 CLEANED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
-SHARDS = "shard long, lang string, transform binary, words array<string>, counts array<long>"
+SHARDS = "lang string, transform binary, words array<string>, counts array<long>"
 
 
 def word_ids(text: bytes) -> tuple[np.ndarray, pa.Array]:
@@ -53,9 +54,8 @@ def transform(ids: np.ndarray, depth: int = 4) -> np.ndarray:
     while width < depth:
         following = np.append(rank[width:], np.zeros(min(width, len(rank)), dtype=np.int64))
         pair = rank * (rank.max() + 1) + following
-        order = np.argsort(pair, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.cumsum(_changes(pair[order])) - 1
+        order = np.argsort(pair, kind="stable").astype(np.int32)
+        rank[order] = np.cumsum(_changes(pair[order]))
         width *= 2
     return ids[order - 1] if depth > 1 else ids[np.argsort(ids, kind="stable") - 1]
 
@@ -72,7 +72,7 @@ class PhraseIndex:
 
     def __init__(self, before: np.ndarray):
         #: The row of what follows the first word of each row.
-        self.rest = np.argsort(before, kind="stable")
+        self.rest = np.argsort(before, kind="stable").astype(np.int32)
         self.first = before[self.rest]
 
     def phrases(self, max_words: int, frequent_pairs: np.ndarray | None = None) -> Iterator[tuple]:
@@ -104,7 +104,6 @@ def index_shards(docs: DataFrame, text_col: str, lang_col: str, max_words: int)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, sizes = {}, {}
-        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
                 cleaned = text.as_py().translate(CLEANED)
@@ -114,83 +113,91 @@ def index_shards(docs: DataFrame, text_col: str, lang_col: str, max_words: int)
                     held.setdefault(lang, []).append(cleaned[:cut])
                     sizes[lang] = sizes.get(lang, 0) + cut
                     cleaned = cleaned[cut:]
-                    for full in [k for k, v in sizes.items() if v >= SHARD_BYTES or sum(sizes.values()) >= 4 * SHARD_BYTES]:
-                        yield from shard(number := number + 1, full, b"\n".join(held.pop(full)))
+                    for full in [k for k, v in sizes.items() if v >= SHARD_BYTES or sum(sizes.values()) >= 3 * SHARD_BYTES]:
+                        yield from shard(full, b"\n".join(held.pop(full)))
                         del sizes[full]
         for lang, texts in held.items():
-            yield from shard(number := number + 1, lang, b"\n".join(texts))
+            yield from shard(lang, b"\n".join(texts))
 
-    def shard(number: int, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
+    def shard(lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
         ids, words = word_ids(text)
         if len(words):
-            counts = np.bincount(ids)[1:]
-            columns = [[number], [lang], [transform(ids, max_words).astype("<i4").tobytes()], [words], [counts]]
-            types = [pa.int64(), pa.string(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.int64())]
+            listed = lambda values: pa.ListArray.from_arrays([0, len(words)], values)
             yield pa.record_batch(
-                [pa.array(c, t) for c, t in zip(columns[:3], types[:3], strict=True)]
-                + [pa.ListArray.from_arrays([0, len(words)], v) for v in (words, pa.array(counts, pa.int64()))],
-                names=["shard", "lang", "transform", "words", "counts"],
+                {
+                    "lang": [lang],
+                    "transform": pa.array([transform(ids, max_words).astype("<i4").tobytes()], pa.binary()),
+                    "words": listed(words),
+                    "counts": listed(pa.array(np.bincount(ids)[1:], pa.int64())),
+                }
             )
 
     lang, text = F.coalesce(lang_col, F.lit(UNDETERMINED)), F.coalesce(text_col, F.lit("")).cast("binary")
     return docs.select(lang.alias("lang"), text.alias("text")).mapInArrow(build, SHARDS)
 
 
-def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word pairs of each shard, known by a hash of language and words."""
+def _pair_hashes(index: PhraseIndex, at: np.ndarray, lang: str, words: pa.Array) -> np.ndarray:
+    """A hash of language and words for the pairs whose first rows are ``at``."""
+    seed = xxhash.xxh32_intdigest(lang)
+    hashes = np.zeros(len(words) + 1, dtype=np.uint64)
+    hashes[1:] = [xxhash.xxh3_64_intdigest(w, seed) for w in words.to_pylist()]
+    one, two = (hashes[ids] for ids in index.words_at(at, 2))
+    return (one * np.uint64(0x9E3779B97F4A7C15)) ^ (two + (one >> np.uint64(29)))
+
+
+def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[PhraseIndex, str, pa.Array]]:
     for batch in batches:
-        for row in batch.to_pylist():
-            index = PhraseIndex(np.frombuffer(row["transform"], dtype="<i4"))
-            seed = xxhash.xxh32_intdigest(row["lang"])
-            hashes = np.array([0, *(xxhash.xxh3_64_intdigest(w, seed) for w in row["words"])], dtype=np.uint64)
-            ((at, n),) = index.phrases(2)
-            one, two = (hashes[ids] for ids in index.words_at(at, 2))
-            pair = (one * np.uint64(0x9E3779B97F4A7C15)) ^ (two + (one >> np.uint64(29)))
-            for k in range(0, len(at), 1 << 18):
-                part = slice(k, k + (1 << 18))
-                yield pa.record_batch(
-                    {
-                        "pair": pair[part].view(np.int64),
-                        "n": n[part],
-                        "shard": np.full(len(at[part]), row["shard"]),
-                        "at": at[part].astype(np.int32),
-                    }
-                )
-
-
-def _phrase_rows(max_words: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                index = PhraseIndex(np.frombuffer(batch["transform"][k].as_py(), dtype="<i4"))
-                words = batch["words"][k].values
-                pairs = batch["pairs"][k].values.to_numpy()
-                for length, (at, n) in enumerate(index.phrases(max_words, pairs), 2):
-                    parts = [words.take(pa.array(ids - 1)) for ids in index.words_at(at, length)]
-                    yield pa.record_batch(
-                        {
-                            "lang": pa.repeat(batch["lang"][k], len(at)),
-                            "phrase": pc.binary_join_element_wise(*parts, " "),
-                            "size": np.full(len(at), length, dtype=np.int32),
-                            "n": n,
-                        }
-                    )
-
-    return rows
+        for k in range(len(batch)):
+            index = PhraseIndex(np.frombuffer(batch["transform"][k].as_buffer(), dtype="<i4"))
+            yield index, batch["lang"][k].as_py(), batch["words"][k].values
+
+
+def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for index, lang, words in _each_shard(batches):
+        ((at, n),) = index.phrases(2)
+        pair = _pair_hashes(index, at, lang, words).view(np.int64)
+        for k in range(0, len(at), 1 << 17):
+            yield pa.record_batch({"pair": pair[k : k + (1 << 17)], "n": n[k : k + (1 << 17)]})
+
+
+def _frequent_pairs(shards: DataFrame, min_count: int) -> np.ndarray:
+    """Bits that are set for the hashes of all frequent pairs. However many there are, it takes 8 MB.
+
+    A rare pair that shares its bit with a frequent one only costs time, as phrases are counted in full
+    afterwards.
+    """
+    pairs = shards.select("lang", "transform", "words").mapInArrow(_pair_rows, "pair long, n long")
+    frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    bit = F.col("pair").bitwiseAND(PAIR_BITS - 1)
+    bytes_set = frequent.groupBy(F.floor(bit / 8).cast("int").alias("byte")).agg(
+        F.bit_or(F.expr("shiftleft(1, cast(pair & 7 as int))")).cast("short").alias("bits")
+    )
+    out = np.zeros(PAIR_BITS // 8, dtype=np.uint8)
+    found = bytes_set.toArrow()
+    out[found["byte"].to_numpy()] = found["bits"].to_numpy()
+    return out
 
 
 def frequent_phrases(shards: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and ``n`` of all words and phrases that occur ``min_count`` times in a language."""
-    totals = lambda rows, *keys: rows.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    frequent = shards.sparkSession.sparkContext.broadcast(_frequent_pairs(shards, min_count))
+
+    def phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for index, lang, words in _each_shard(batches):
+            ((at, _),) = index.phrases(2)
+            bit = _pair_hashes(index, at, lang, words) & np.uint64(PAIR_BITS - 1)
+            pairs = at[(frequent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+            for length, (at, n) in enumerate(index.phrases(max_words, pairs), 2):
+                parts = [words.take(pa.array(ids - 1)) for ids in index.words_at(at, length)]
+                phrase = pc.binary_join_element_wise(*parts, " ")
+                size = np.full(len(at), length, dtype=np.int32)
+                yield pa.record_batch({"lang": pa.repeat(lang, len(at)), "phrase": phrase, "size": size, "n": n})
+
     words = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
     words = words.select("lang", F.col("w.words").alias("phrase"), F.lit(1).alias("size"), F.col("w.counts").alias("n"))
-    pairs = shards.select("shard", "lang", "transform", "words").mapInArrow(_pair_rows, "pair long, n long, shard long, at int")
-    # Two pairs with one hash only let rare phrases through, which their own counts then stop.
-    frequent = materialize(totals(pairs, "pair").select("pair"), "frequent-pairs")
-    found = pairs.join(frequent, "pair", "left_semi").groupBy("shard").agg(F.collect_list("at").alias("pairs"))
-    longer = shards.join(found, "shard").select("lang", "transform", "words", "pairs")
-    phrases = longer.mapInArrow(_phrase_rows(max_words), "lang string, phrase string, size int, n long")
-    return totals(words.union(phrases), "lang", "phrase", "size")
+    phrases = shards.select("lang", "transform", "words").mapInArrow(phrase_rows, "lang string, phrase string, size int, n long")
+    counted = words.union(phrases).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= min_count)
 
 
 def find_collocations(
