@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quayside.session import materialize
 
 #: Bytes of text in a shard. A longer piece of text without any separator is still indexed whole.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 3_000_000
 #: Size of the filter that keeps rare word pairs from being lengthened.
 PAIR_BITS = 1 << 26
 UNDETERMINED = "und"
@@ -131,6 +131,7 @@ def index_shards(docs: DataFrame, text_col: str, lang_col: str, max_words: int)
                     "counts": listed(pa.array(np.bincount(ids)[1:], pa.int64())),
                 }
             )
+            pa.default_memory_pool().release_unused()
 
     lang, text = F.coalesce(lang_col, F.lit(UNDETERMINED)), F.coalesce(text_col, F.lit("")).cast("binary")
     return docs.select(lang.alias("lang"), text.alias("text")).mapInArrow(build, SHARDS)
@@ -150,6 +151,7 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[PhraseIndex
         for k in range(len(batch)):
             index = PhraseIndex(np.frombuffer(batch["transform"][k].as_buffer(), dtype="<i4"))
             yield index, batch["lang"][k].as_py(), batch["words"][k].values
+            pa.default_memory_pool().release_unused()
 
 
 def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
