@@ -17,12 +17,14 @@ from quayside.config import RAW_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from quayside.functions import try_int
 from quayside.operators import quality as checks
 from quayside.operators.dedup import rank_by_key
+from quayside.operators.routing import route_counts as count_routes
 from quayside.bookings import NOT_NULL_SEVERITIES, STAGING_SUITE
 from quayside.config import APPROVED_TYPES
 from quayside.plans import analysis, history, reports
 from quayside.plans.ingest import (
     LoadInterrupted,
     backfill_files,
+    ingest_in_parts,
     ingest_new_files,
     landed_files_in_ledger,
     load_files,
@@ -31,7 +33,7 @@ from quayside.plans.ingest import (
 )
 from quayside.plans.publish import compact_raw, gated_publish, publish_after_quarantine, publish_by_type, scheduled_run
 from quayside.plans.staging import build_mart, build_staging, build_staging_audit, clean_raw
-from quayside.session import ensure_utc, scratch_path
+from quayside.session import ensure_utc, materialize, scratch_path
 from quayside.sources import external
 from quayside.sources.landing import (
     conform_parquet_records,
@@ -429,3 +431,21 @@ def quarantine_non_numeric_ids(spark: SparkSession, folder: str) -> DataFrame:
     wh.replace_table(QUARANTINE_TABLE, history.non_numeric_id_rows(rows))
     wh.replace_table(STAGING_TABLE, build_staging(rows.filter(try_int("booking_id").isNotNull())))
     return wh.read_table(QUARANTINE_TABLE)
+
+
+def load_backlog_in_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads all new files, a tenth at a time, although the first run stops in its fourth load.
+
+    Returns the committed records of each accepted file by route, and which run loaded it.
+    """
+    wh, land = open_warehouse(spark, folder, with_raw=False), open_landing(spark, folder)
+    size = max(1, -(-new_files(land.listing, wh.ledger(), land.landing_dir).count() // 10))
+    try:
+        ingest_in_parts(wh, land, size, stop_in=4)
+    except LoadInterrupted:
+        pass
+    first = materialize(wh.committed_batches().withColumn("run", F.lit(1)), "first-run")
+    ingest_in_parts(wh, land, size)
+    files = wh.load_manifest().select(F.col("file_path").alias("source_file"), "batch_id")
+    files = files.join(first, "batch_id", "left").select("source_file", F.coalesce("run", F.lit(2)).alias("run"))
+    return files.join(count_routes(wh.committed(wh.raw_records()), files=files.select("source_file")), "source_file")

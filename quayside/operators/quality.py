@@ -114,12 +114,59 @@ def quality_report(df: DataFrame, suite: Sequence[Check]) -> DataFrame:
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
+    return _judged(report, suite)
+
+
+def _judged(counts: DataFrame, suite: Sequence[Check]) -> DataFrame:
+    """Adds severity and status to ``check_name`` and ``failures``."""
     sev = F.create_map(*[x for c in suite for x in (F.lit(c.name), F.lit(c.severity))])
     severity = sev[F.col("check_name")]
     status = (
         F.when(F.col("failures") == 0, PASS).when(severity == WARN, WARNED).otherwise(FAIL)
     )
-    return report.select("check_name", severity.alias("severity"), "failures", status.alias("status"))
+    return counts.select("check_name", severity.alias("severity"), "failures", status.alias("status"))
+
+
+def results_by_part(df: DataFrame, suite: Sequence[Check], part: str) -> DataFrame:
+    """What each part of a table adds to the report of ``suite``: (``part``, check_name, value, amount).
+
+    ``part`` is a column that names the part of each row. Equal values of a 'unique' column must lie in one
+    part. :func:`merged_report` makes the report of the whole table from the results of all parts, so a
+    change to one part only needs that part to be checked again.
+    """
+    counted = [c for c in suite if c.kind not in ("unique", "accepted", "not_empty")]
+    amounts = {c.name: _row_level_failure(c) for c in counted}
+    amounts |= {c.name: F.count(F.lit(1)) for c in suite if c.kind == "not_empty"}
+    none = F.lit(None).cast("string").alias("value")
+    rows = []
+    if amounts:
+        counts = df.groupBy(part).agg(*[a.cast("bigint").alias(name) for name, a in amounts.items()])
+        rows.append(counts.unpivot([part], list(amounts), "check_name", "amount").select(part, "check_name", none, "amount"))
+    for c in suite:
+        name, column = F.lit(c.name).alias("check_name"), F.col(c.column) if c.column else None
+        if c.kind == "unique":
+            repeated = df.where(column.isNotNull()).groupBy(part, c.column).count().where("count > 1")
+            rows.append(repeated.groupBy(part).agg(F.count("*").alias("amount")).select(part, name, none, "amount"))
+        if c.kind == "accepted":
+            bad = df.where(~column.isin(list(c.values))).groupBy(part, column.cast("string").alias("value"))
+            rows.append(bad.agg(F.count("*").alias("amount")).select(part, name, "value", "amount"))
+    out = rows[0]
+    for more in rows[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def merged_report(results: DataFrame, suite: Sequence[Check]) -> DataFrame:
+    """The :func:`quality_report` of a table from the :func:`results_by_part` of all its parts."""
+    totals = results.groupBy("check_name").agg(F.sum("amount").alias("amount"), F.count_distinct("value").alias("values"))
+    checks = results.sparkSession.createDataFrame([(c.name, c.kind) for c in suite], "check_name string, kind string")
+    amount = F.coalesce("amount", F.lit(0))
+    failures = (
+        F.when(F.col("kind") == "accepted", F.coalesce("values", F.lit(0)))
+        .when(F.col("kind") == "not_empty", (amount == 0).cast("bigint"))
+        .otherwise(amount)
+    )
+    return _judged(checks.join(totals, "check_name", "left").select("check_name", failures.alias("failures")), suite)
 
 
 def gate_decision(report: DataFrame) -> DataFrame:

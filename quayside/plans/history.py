@@ -89,18 +89,24 @@ def upsert_staging(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return merged.select(*[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in cols])
 
 
-def upsert_stored_staging(wh: Warehouse, committed_raw: DataFrame) -> None:
-    """Merges newly committed raw rows into the stored staging table and rewrites only the buckets they touch.
+def booking_bucket() -> Column:
+    """The part of the stored staging table that holds a booking: a hash of its id."""
+    return F.pmod(F.xxhash64(KEY), F.lit(STAGING_BUCKETS)).cast("int").alias("bucket")
 
-    A booking's bucket is the hash of its id. Buckets without new rows keep their files.
+
+def upsert_stored_staging(wh: Warehouse, committed_raw: DataFrame) -> list[int]:
+    """Merges newly committed raw rows into the stored staging table and returns the buckets they touch.
+
+    Only these are rewritten. Buckets without new rows keep their files.
     """
-    bucket = F.pmod(F.xxhash64(KEY), F.lit(STAGING_BUCKETS)).cast("int").alias("bucket")
+    bucket = booking_bucket()
     newest = materialize(current_with_lineage(committed_raw).select(*LINEAGE_SCHEMA.fieldNames()), "upsert")
     touched = [r["bucket"] for r in newest.select(bucket).distinct().collect()]
     if touched:
         stored = wh.read_buckets(LINEAGE_TABLE, LINEAGE_SCHEMA, touched)
         merged = newest if stored is None else upsert_staging(stored, newest)
         wh.replace_buckets(LINEAGE_TABLE, merged.select("*", bucket), touched)
+    return touched
 
 
 def stored_staging(wh: Warehouse) -> DataFrame | None:

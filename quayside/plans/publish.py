@@ -16,7 +16,6 @@ from quayside.plans.ingest import LoadResult, ingest_new_files
 from quayside.plans.staging import BUILD_MART_SQL, build_mart, build_staging
 from quayside.sources.tables import Landing
 from quayside.sources.warehouse import (
-    COMPACTED_TABLE,
     MART_TABLE,
     QUALITY_TABLE,
     QUARANTINED_BOOKINGS,
@@ -101,7 +100,7 @@ def compact_raw(wh: Warehouse) -> DataFrame:
     order = ["load_date", "source_file", "src_pos"]
     rows = wh.committed_raw_bookings().withColumn("load_date", F.to_date("loaded_at"))
     laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    wh.replace_table(COMPACTED_TABLE, laid_out, partition_by=["load_date"])
+    wh.replace_compacted(laid_out, partition_by=["load_date"])
     return wh.raw_bookings()
 
 

@@ -13,8 +13,11 @@ Both are flattened to the raw text layout ``(source_file, src_pos, booking_id, .
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ JSON, PARQUET = "json", "parquet"
 RECORD_COLUMNS = ["source_file", "src_pos"] + BUSINESS_COLUMNS
 #: Spark's JSON reader accepts these two departures from the standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Tasks that read the footers of one load's Parquet files.
+FOOTER_TASKS = 256
 #: Columns of files read with Spark's binary file source.
 BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -220,19 +225,39 @@ def read_json_bodies(spark: SparkSession, paths: list[str]) -> DataFrame:
     return files.select(_listed_path(F.col("path")).alias("file_path"), F.col("content").cast("string").alias("body"))
 
 
+def _parquet_columns(path: str) -> str:
+    """Names and types of the columns of a Parquet file, or of the first file of a dataset, from its footer."""
+    store, path = FileSystem.from_uri(path) if "://" in path else (LocalFileSystem(), path)
+    if store.get_file_info(path).type == FileType.Directory:
+        inner = store.get_file_info(FileSelector(path, recursive=True))
+        path = min(i.path for i in inner if i.type == FileType.File and i.base_name[0] not in "_.")
+    with store.open_input_file(path) as file:
+        return str(pq.read_schema(file).remove_metadata())
+
+
+def same_columns(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """Groups the paths of Parquet files and datasets by their columns. Tasks open the files, not the driver."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(columns=[_parquet_columns(p) for p in batch["path"]])
+
+    tasks = min(len(paths), FOOTER_TASKS)
+    given = spark.createDataFrame([(p,) for p in paths], "path string").repartition(tasks)
+    found = given.mapInPandas(read, "path string, columns string").groupBy("columns").agg(F.collect_list("path").alias("paths"))
+    return [sorted(r["paths"]) for r in found.collect()]
+
+
 def read_parquet_records(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
     """``(file_path, row_index, business columns)`` for flat Parquet files or datasets directly in ``folder``.
 
     Files may disagree on column types (an integer price in one, a double in another), which makes
-    a single merged read fail. Paths with the same schema are read together and cast to text before
+    a single merged read fail. Paths with the same columns are read together and cast to text before
     the union. Positions count on through the part files of a dataset, in order of their names.
     """
-    by_schema = defaultdict(list)
-    for path in _readable(paths):
-        by_schema[spark.read.parquet(path).schema.json()].append(path)
     out = spark.createDataFrame([], "part STRING, row_index BIGINT, " + ", ".join(f"{c} STRING" for c in BUSINESS_COLUMNS))
-    for same in by_schema.values():
-        df = spark.read.option("recursiveFileLookup", True).parquet(*same)
+    for same in same_columns(spark, paths) if paths else []:
+        df = spark.read.option("recursiveFileLookup", True).parquet(*_readable(same))
         columns = [(F.col(c) if c in df.columns else F.lit(None)).cast("string").alias(c) for c in BUSINESS_COLUMNS]
         out = out.unionByName(df.select(F.col("_metadata.file_path").alias("part"), "_metadata.row_index", *columns))
     # One row for each part file, with the number of rows in the parts before it.

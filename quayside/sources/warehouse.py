@@ -114,7 +114,7 @@ class Warehouse:
         empty([], RECORDS_SCHEMA).write.mode("ignore").partitionBy("route", "batch_id").parquet(self.records_path)
         empty([], LEDGER_SCHEMA).write.mode("ignore").parquet(self.ledger_path)
         empty([], REJECTED_SCHEMA).write.mode("ignore").parquet(self.rejected_path)
-        empty([], MANIFEST_SCHEMA).write.mode("ignore").parquet(self.manifest_path)
+        empty([], MANIFEST_SCHEMA).write.mode("ignore").partitionBy("batch_id").parquet(self.manifest_path)
         empty([], COMMITS_SCHEMA).write.mode("ignore").parquet(self.commits_path)
         return self
 
@@ -123,17 +123,24 @@ class Warehouse:
     def raw_records(self) -> DataFrame:
         """All raw rows with their ``route``, committed or not, as stored (repeats included).
 
-        Valid rows of compacted loads are read from the compacted table instead of the load's own files.
+        Valid rows of compacted loads are read from the compacted table instead of the load's own files. The
+        loads are named in the filter, so Spark leaves their folders out before it opens any file.
         """
         stored = self._loaded_records()
         compacted = self.read_table(COMPACTED_TABLE)
         if compacted is None:
             return stored
-        moved = compacted.select("batch_id", F.lit(VALID).alias("route")).distinct()
-        return stored.join(moved, ["batch_id", "route"], "left_anti").select(*RAW_COLUMNS, "route").unionByName(
+        moved = [r["batch_id"] for r in self.read_table(COMPACTED_BATCHES).collect()]
+        return stored.where((F.col("route") != VALID) | ~F.col("batch_id").isin(moved)).unionByName(
             compacted.select(*RAW_COLUMNS, F.lit(VALID).alias("route"))
         )
 
+    def replace_compacted(self, rows: DataFrame, partition_by: list[str]) -> None:
+        """Makes ``rows``, the valid rows of whole committed loads, take the place of those loads' own files."""
+        table = self._write_version(COMPACTED_TABLE, rows, partition_by)
+        batches = self.spark.read.parquet(table).select("batch_id").distinct()
+        self._commit({COMPACTED_TABLE: table, COMPACTED_BATCHES: self._write_version(COMPACTED_BATCHES, batches, None)})
+
     def _loaded_records(self) -> DataFrame:
         written = self.spark.read.schema(RECORDS_SCHEMA).parquet(self.records_path).select(*RAW_COLUMNS, "route")
         if self._seed_raw_bookings is not None:
@@ -192,11 +199,13 @@ class Warehouse:
         ).repartition(1).write.mode("append").parquet(self.rejected_path)
 
     def record_manifest(self, manifest: DataFrame) -> None:
-        manifest.select(*MANIFEST_SCHEMA.fieldNames()).repartition(1).write.mode("append").parquet(self.manifest_path)
+        rows = manifest.select(*MANIFEST_SCHEMA.fieldNames()).repartition(1)
+        rows.write.mode("append").partitionBy("batch_id").parquet(self.manifest_path)
 
-    def load_manifest(self) -> DataFrame:
-        """Per-file load counts of committed batches."""
-        return self.committed(self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path))
+    def load_manifest(self, batches: list[str] | None = None) -> DataFrame:
+        """Per-file load counts of committed batches, or of the given ones, whose files alone are then read."""
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).select(*MANIFEST_SCHEMA.fieldNames())
+        return self.committed(rows) if batches is None else rows.where(F.col("batch_id").isin(batches))
 
     # --- tables replaced in full ----------------------------------------------------------------
 
@@ -222,19 +231,34 @@ class Warehouse:
         self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def replace_buckets(self, name: str, df: DataFrame, buckets: list[int]) -> None:
-        """Replaces only the given buckets of table ``name``; ``df`` holds their rows and the column ``bucket``."""
-        location = self._write_version(name, df.repartition("bucket"), ["bucket"])
-        self._commit({f"{name}/bucket={b}": f"{location}/bucket={b}" for b in buckets})
+        """Replaces only the given buckets of table ``name``; ``df`` holds their rows and the column ``bucket``.
+
+        Tasks get about equal amounts: small buckets share one, and a large one is written by several.
+        """
+        location = self._write_version(name, df.hint("rebalance", "bucket"), ["bucket"])
+        filled = self.spark.read.schema(df.schema).parquet(location).select("bucket").distinct().collect()
+        filled = {r["bucket"] for r in filled}
+        self._commit({f"{name}/bucket={b}": f"{location}/bucket={b}" if b in filled else "" for b in buckets})
+
+    def _buckets(self, name: str) -> dict[int, tuple[str, int]]:
+        """Location and version of each bucket of ``name``. The location of an empty bucket is empty."""
+        commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits_path)
+        own = commits.filter(F.col("table_name").startswith(f"{name}/bucket="))
+        latest = own.groupBy("table_name").agg(F.max_by("location", "version").alias("location"), F.max("version").alias("version"))
+        return {int(r["table_name"].rpartition("=")[2]): (r["location"], r["version"]) for r in latest.collect()}
+
+    def buckets_behind(self, name: str, source: str) -> list[int]:
+        """The buckets of table ``source`` that have changed since ``name`` last took them over."""
+        own = self._buckets(name)
+        return sorted(b for b, (_, version) in self._buckets(source).items() if b not in own or own[b][1] < version)
 
     def read_buckets(self, name: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame | None:
         """The current rows of the given buckets, by default of all; None if the table was never written."""
-        commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits_path)
-        latest = commits.filter(F.col("table_name").startswith(f"{name}/bucket=")).groupBy("table_name")
-        current = dict(latest.agg(F.max_by("location", "version")).collect())
+        current = self._buckets(name)
         if not current:
             return None
-        wanted = current if buckets is None else [f"{name}/bucket={b}" for b in buckets]
-        locations = [current[n] for n in wanted if n in current]
+        wanted = current if buckets is None else buckets
+        locations = [current[b][0] for b in wanted if b in current and current[b][0]]
         return self.spark.read.schema(schema).parquet(*locations) if locations else self.spark.createDataFrame([], schema)
 
     def table_location(self, name: str) -> str | None:
@@ -266,4 +290,6 @@ QUARANTINE_TABLE = "raw/quarantined_ids"
 QUARANTINED_BOOKINGS = "staging/quarantined_bookings"
 PREFLIGHT_TABLE = "reports/preflight"
 COMPACTED_TABLE = "raw/bookings_compacted"
+COMPACTED_BATCHES = "raw/compacted_batches"
+CHECK_RESULTS = "staging/check_results"
 LINEAGE_TABLE = "staging/stg_bookings_lineage"

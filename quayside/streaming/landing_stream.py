@@ -8,8 +8,8 @@ the ledger and adds nothing, and a micro-batch interrupted before its ledger wri
 and is loaded again. Arrival order does not matter, so files with old modification times are
 loaded like any other.
 
-Follow-on streams read the load's own outputs: per-file route counts from the load manifest,
-refused files from the quarantine list, and hourly landing counts aggregated with Spark state.
+Two feeds follow the load's own outputs: the files of committed loads, from which route counts and
+hourly landing counts are made, and the files that loads refused. Neither keeps state between micro-batches.
 """
 
 from __future__ import annotations
@@ -17,13 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quayside.config import LISTING_SCHEMA
+from quayside.operators.dedup import latest_per_key
 from quayside.plans.ingest import ingest_listed, load_files
 from quayside.sources.landing import BINARY_FILES, as_listing, new_files, plain_folder
 from quayside.sources.tables import Landing
 from quayside.sources.warehouse import LEDGER_SCHEMA, MANIFEST_SCHEMA, REJECTED_SCHEMA, Warehouse
 
+COMMITTED_FILES, ALERTS = "reports/committed_files", "reports/malformed_alerts"
+
 
 def arrivals(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of listing rows appended (as Parquet files) to ``folder``."""
@@ -75,66 +79,69 @@ def start_folder_ingest(
     return writer.start()
 
 
-def _manifest_stream(wh: Warehouse) -> DataFrame:
-    """Manifest rows of committed loads, whenever the load commits.
+def start_commit_feed(wh: Warehouse, checkpoint: str) -> StreamingQuery:
+    """Adds the files of newly committed loads, with their record counts, to :func:`committed_files`.
 
-    Manifest and ledger are both read as streams and joined; each keeps one small row per file.
+    Only the ledger is streamed. A load writes its manifest before its ledger entries, so each micro-batch
+    looks up the manifest of the loads it brings, and nothing has to wait in the stream's state, however late
+    a load commits.
     """
-    manifest = wh.spark.readStream.schema(MANIFEST_SCHEMA).parquet(wh.manifest_path)
-    ledger = wh.spark.readStream.schema(LEDGER_SCHEMA).parquet(wh.ledger_path)
-    entries = ledger.select(F.col("filename").alias("file_path"), "batch_id")
-    return manifest.join(entries, ["file_path", "batch_id"])
 
+    def look_up(batch: DataFrame, epoch_id: int) -> None:
+        entries = batch.select(F.col("filename").alias("file_path"), "batch_id").dropna()
+        loads = [r["batch_id"] for r in entries.select("batch_id").distinct().collect()]
+        if loads:
+            counted = wh.load_manifest(loads).join(entries, ["file_path", "batch_id"], "left_semi")
+            counted.select(*MANIFEST_SCHEMA.fieldNames()).write.mode("append").parquet(f"{wh.root}/{COMMITTED_FILES}")
 
-def route_counts_stream(wh: Warehouse) -> DataFrame:
-    """Per-file valid/duplicate/invalid counts as loads commit. A file is loaded whole within one
-    micro-batch, so its counts are final when they appear (append mode, no state)."""
-    return _manifest_stream(wh).select(
-        F.col("file_path").alias("source_file"), "valid_rows", "duplicate_rows", "invalid_rows"
-    )
+    entries = wh.spark.readStream.schema(LEDGER_SCHEMA).parquet(wh.ledger_path)
+    return _until_caught_up(entries, look_up, checkpoint)
 
 
-def malformed_alerts_stream(wh: Warehouse) -> DataFrame:
-    """One alert per refused file, once even if a replayed load refuses it again."""
-    stream = wh.spark.readStream.schema(REJECTED_SCHEMA).parquet(wh.rejected_path)
-    return stream.dropDuplicates(["file_path"]).select("file_path", "reason")
+def committed_files(wh: Warehouse) -> DataFrame:
+    """Manifest rows of all committed files that the feed has seen, each file as loaded last.
 
+    A micro-batch that is run again adds the same rows a second time; they count once.
+    """
+    rows = _appended(wh, COMMITTED_FILES, MANIFEST_SCHEMA)
+    return latest_per_key(rows, ["file_path"], ["loaded_at", "batch_id"])
 
-def landed_files_stream(wh: Warehouse) -> DataFrame:
-    """Each committed file with its modification time and number of records, once it is committed."""
-    return _manifest_stream(wh).select(
-        "file_path", "modified_at", (F.col("valid_rows") + F.col("duplicate_rows") + F.col("invalid_rows")).alias("records")
-    )
 
+def start_alert_feed(wh: Warehouse, checkpoint: str) -> StreamingQuery:
+    """Adds newly refused files to :func:`malformed_file_alerts`."""
 
-def hourly_landing_counts(landed: DataFrame) -> DataFrame:
-    """Files and records per UTC hour of modification time, from what :func:`landed_files_stream` has
-    written so far. A file arriving days late counts in its own hour."""
-    return landed.groupBy(F.date_trunc("hour", "modified_at").alias("hour_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("files"), F.sum("records").cast("bigint").alias("records")
-    )
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{wh.root}/{ALERTS}")
 
+    return _until_caught_up(wh.spark.readStream.schema(REJECTED_SCHEMA).parquet(wh.rejected_path), add, checkpoint)
 
-def run_to_table(stream: DataFrame, wh: Warehouse, name: str, checkpoint: str, mode: str) -> StreamingQuery:
-    """Runs ``stream`` until the available input is processed, keeping ``name`` current.
 
-    'append' adds each micro-batch's rows to the table; 'complete' replaces the table with the
-    full result after every micro-batch (a new committed version, so readers never see a mix).
-    """
+def malformed_file_alerts(wh: Warehouse) -> DataFrame:
+    """One alert per refused file with the latest reason, however often loads refuse it."""
+    rows = _appended(wh, ALERTS, REJECTED_SCHEMA)
+    return latest_per_key(rows, ["file_path"], ["detected_at", "batch_id"]).select("file_path", "reason")
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        if mode == "complete":
-            wh.replace_table(name, batch)
-        else:
-            batch.write.mode("append").parquet(f"{wh.root}/{name}")
 
-    return (
-        stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+def _until_caught_up(stream: DataFrame, use, checkpoint: str) -> StreamingQuery:
+    """Runs ``stream`` until the available input is processed; it goes on from ``checkpoint`` next time."""
+    return stream.writeStream.foreachBatch(use).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _appended(wh: Warehouse, name: str, schema: StructType) -> DataFrame:
+    path = f"{wh.root}/{name}"
+    wh.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return wh.spark.read.schema(schema).parquet(path)
 
 
-def read_appended(wh: Warehouse, name: str, key: list[str]) -> DataFrame:
-    """Reads a table kept by :func:`run_to_table` in append mode. A replayed micro-batch can append
-    its rows a second time; they are exact copies, so one row per ``key`` is kept."""
-    return wh.spark.read.parquet(f"{wh.root}/{name}").dropDuplicates(key)
+def file_route_counts(files: DataFrame) -> DataFrame:
+    """Valid, duplicate and invalid records of each of :func:`committed_files`."""
+    return files.select(F.col("file_path").alias("source_file"), "valid_rows", "duplicate_rows", "invalid_rows")
+
+
+def hourly_landing_counts(files: DataFrame) -> DataFrame:
+    """Files and records per UTC hour of modification time, from :func:`committed_files`. A file arriving days
+    late counts in its own hour."""
+    records = F.col("valid_rows") + F.col("duplicate_rows") + F.col("invalid_rows")
+    return files.groupBy(F.date_trunc("hour", "modified_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("files"), F.sum(records).cast("bigint").alias("records")
+    )
