@@ -57,11 +57,14 @@ def store_map(spark: SparkSession, folder: str, version: int, slot_map: dict[int
     spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
+def latest_version(spark: SparkSession, folder: str) -> int | None:
+    return spark.read.schema(MAP_SCHEMA).parquet(folder).agg(F.max("version")).first()[0]
+
+
 def load_map(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
     """``slot`` and ``shard`` of one version, by default the latest."""
     versions = spark.read.schema(MAP_SCHEMA).parquet(folder)
-    if version is None:
-        version = versions.agg(F.max("version")).first()[0]
+    version = latest_version(spark, folder) if version is None else version
     return versions.where(F.col("version") == version).select("slot", "shard")
 
 
@@ -69,18 +72,26 @@ def assign_shards(df: DataFrame, size_col: str, keys: list[str], shards: int, ma
     """Adds (or replaces) ``shard``, ``virtual_slot`` and ``place``, the row's number within its shard from 0.
 
     Shards have near-equal sums of ``size_col`` as long as no single slot outweighs a shard. The map
-    is stored in ``map_folder``: version 0 deals the slots out in turn, version 1 is balanced for
-    this input. ``df`` should be narrow, as its rows are shuffled once by slot. NULL sizes weigh
+    is kept in ``map_folder``. Its first version deals the slots out in turn; each call balances the latest
+    version for its input, so that few rows move, and stores the outcome as the next. ``df`` should be narrow, as its rows are shuffled once by slot. NULL sizes weigh
     nothing. Equal keys share a slot, repeated rows included, so pick keys that tell records apart.
     """
     spark = df.sparkSession
-    kept = [c for c in df.columns if c not in ("shard", "virtual_slot", "place")]
-    df = df.select(*kept)
+    names = [c for c in df.columns if c not in ("shard", "virtual_slot", "place")]
+    # Other names while the work goes on, as a column may be called anything.
+    kept = [f"c{k}" for k in range(len(names))]
+    keys, size_col = [kept[names.index(k)] for k in keys], kept[names.index(size_col)]
+    df = df.select(*names).toDF(*kept)
     placed = materialize(df.withColumn("virtual_slot", slot_of(*[F.col(k) for k in keys])), "slots")
-    first = {slot: slot % shards for slot in range(SLOTS)}
-    store_map(spark, map_folder, 0, first)
-    store_map(spark, map_folder, 1, rebalance(first, slot_bytes(placed, "virtual_slot", size_col), shards))
-    slot_map = load_map(spark, map_folder).withColumnRenamed("slot", "virtual_slot")
+    spark.createDataFrame([], MAP_SCHEMA).write.mode("ignore").parquet(map_folder)
+    version = latest_version(spark, map_folder)
+    if version is None:
+        version = 0
+        store_map(spark, map_folder, version, {slot: slot % shards for slot in range(SLOTS)})
+    # Slots of shards that no longer exist are dealt out before balancing.
+    held = {slot: shard if shard < shards else slot % shards for slot, shard in load_map(spark, map_folder, version).collect()}
+    store_map(spark, map_folder, version + 1, rebalance(held, slot_bytes(placed, "virtual_slot", size_col), shards))
+    slot_map = load_map(spark, map_folder, version + 1).withColumnRenamed("slot", "virtual_slot")
 
     # Places are counted within slots, and a slot begins where the slots before it in the shard end.
     counts = placed.groupBy("virtual_slot").agg(F.count("*").alias("rows")).join(F.broadcast(slot_map), "virtual_slot")
@@ -92,4 +103,5 @@ def assign_shards(df: DataFrame, size_col: str, keys: list[str], shards: int, ma
         .join(F.broadcast(begins), "virtual_slot")  # one row per slot
         .withColumn("place", F.col("begins") + F.col("_place") - 1)
         .select(*kept, "shard", "virtual_slot", "place")
+        .toDF(*names, "shard", "virtual_slot", "place")
     )

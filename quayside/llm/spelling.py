@@ -30,7 +30,7 @@ INDEX_WORDS = 4096
 QUERIES_AT_ONCE = 512
 #: Letters in one index, so that very long words make it hold fewer of them.
 INDEX_LETTERS = INDEX_WORDS * 64
-WORDS_HELD = 500_000
+WORDS_HELD = 200_000
 
 
 def letter_runs(text: str | None) -> list[bytes]:
