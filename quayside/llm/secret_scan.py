@@ -1,9 +1,10 @@
 """Credentials in texts, told apart from copied examples by how many owners publish them.
 
-Patterns give candidates. A value that many owners publish is a documentation example or a default;
-one that stays with a single owner or a few looks live. So hashes of all candidates are counted over
-the whole corpus by distinct repositories and owners, and the counts decide. Everything is a Spark
-expression; only the few texts with candidates take part in joins.
+Patterns give candidates. A value that many owners publish is a documentation example or a default,
+and so is one that two owners publish in many repositories. One that stays with a single owner, or in
+few places, looks live. So hashes of all candidates are counted over the whole corpus by distinct
+repositories and owners, and the counts decide. Everything is a Spark expression; only the few texts
+with candidates take part in joins.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BASE_KINDS = ("assign", "access", "hex")
 SHORTEST_ASSIGNED = 8
 #: A value published by at least so many owners counts as a copied example.
 EXAMPLE_OWNERS = 3
+#: So does one in at least so many repositories, unless they all belong to one owner.
+EXAMPLE_REPOSITORIES = 20
 REDACTED = "[SECRET]"
 
 _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,secret_start:int,hash:bigint>>"
@@ -83,7 +86,8 @@ def _judged(stored: DataFrame, repository: str, owner: str) -> DataFrame:
         .agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     )
     spans = found.select("row", "span", F.col("span.hash").alias("hash")).join(counts, "hash")
-    live = F.col("owners") < EXAMPLE_OWNERS
+    widespread = (F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    live = (F.col("owners") < EXAMPLE_OWNERS) & ~widespread
     return spans.groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("span.*", "owners", "repositories", live.alias("live")))).alias("judged")
     )
@@ -94,7 +98,7 @@ def find_secrets(df: DataFrame, id_col: str, text_col: str, repository_col: str,
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``owners`` and
     ``repositories`` (how many distinct ones publish the value) and ``live``: fewer than
-    ``EXAMPLE_OWNERS`` owners. Service keys that are not live are left out. NULL texts are empty. A
+    ``EXAMPLE_OWNERS`` owners, and a single one or fewer than ``EXAMPLE_REPOSITORIES`` repositories. Service keys that are not live are left out. NULL texts are empty. A
     NULL owner or repository counts as one of its own. Repeated rows are all reported and add no
     owner. An empty table gives an empty result.
     """
