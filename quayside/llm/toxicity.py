@@ -44,10 +44,14 @@ LEAST_USES, HARMLESS_SHARE = 3, 0.75
 LEAST_RATIO = 20
 TOXIC_FROM = 0.7
 
+#: Shorter texts count as this long, so that one hit among a few words is no heavy abuse yet.
+LEAST_LENGTH = 20
+
 _WORDS = re.compile(r"\w+").findall
 _CACHED_WORDS = 300_000
-#: Weights before any labels: bias, plain hits, misspelt hits, quoted hits (all but the first log1p).
-_PRIOR = np.array([-3.0, 5.5, 3.0, 1.0])
+#: Weights before any labels: bias, plain hits, misspelt hits, quoted hits, unquoted hits per hundred words
+#: (all but the first log1p).
+_PRIOR = np.array([-3.0, 5.5, 3.0, 1.0, 0.0])
 
 
 class LexiconAutomaton:
@@ -146,28 +150,29 @@ class Scorer:
         form = self.misspelt.form(word)
         return int(form is not None and form not in self.model.exceptions)
 
-    def found(self, lower: str) -> list[str]:
-        """The different words of a lower-case text that are hits."""
-        words = set(_WORDS(lower))
+    def found(self, words: Iterable[str]) -> list[str]:
+        """The different ones among lower-case words that are hits."""
+        words = set(words)
         if len(self.seen) > _CACHED_WORDS:
             self.seen = {}
         for word in words.difference(self.seen):
             self.seen[word] = self.kind(word)
         return [w for w in words if self.seen[w]]
 
-    def hits(self, text: str | None) -> tuple[int, int, int, list[str]]:
-        """Numbers of plain, misspelt and quoted hits, and the misspelt forms."""
+    def hits(self, text: str | None) -> tuple[int, int, int, int, list[str]]:
+        """Numbers of plain, misspelt and quoted hits and of all words, and the misspelt forms."""
         lower = (text or "").lower()
-        found = self.found(lower)
+        words = _WORDS(lower)
+        found = self.found(words)
         if not found:
-            return 0, 0, 0, []
+            return 0, 0, 0, len(words), []
         counts = [0, 0, 0]
         for hit in re.finditer(rf"\b(?:{'|'.join(sorted(map(re.escape, found)))})\b", lower):
             counts[2 if is_quoted(lower, hit.start(), hit.end()) else 2 - self.seen[hit[0]]] += 1
-        return counts[0], counts[1], counts[2], [self.misspelt.form(w) for w in found if self.seen[w] == 1]
+        return counts[0], counts[1], counts[2], len(words), [self.misspelt.form(w) for w in found if self.seen[w] == 1]
 
     def score(self, text: str | None) -> float:
-        z = float(np.dot(self.model.weights, _features(*self.hits(text)[:3])))
+        z = float(np.dot(self.model.weights, _features(*self.hits(text)[:4])))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
@@ -180,8 +185,9 @@ def is_quoted(text: str, start: int, end: int) -> bool:
     return opened or not REPORTING.isdisjoint(near)
 
 
-def _features(plain: int, misspelt: int, quoted: int) -> list[float]:
-    return [1.0, math.log1p(plain), math.log1p(misspelt), math.log1p(quoted)]
+def _features(plain: int, misspelt: int, quoted: int, words: int) -> list[float]:
+    share = 100 * (plain + misspelt) / max(LEAST_LENGTH, words)
+    return [1.0, math.log1p(plain), math.log1p(misspelt), math.log1p(quoted), math.log1p(share)]
 
 
 def _signature(text: str | None) -> list[int]:
@@ -270,7 +276,7 @@ def _ordinary_forms(df: DataFrame, text_col: str, model: ToxicityModel) -> froze
         scorer, texts, alone = Scorer(model), Counter(), Counter()
         for batch in batches:
             for text in batch["text"]:
-                found = scorer.found((text or "").lower())
+                found = scorer.found(_WORDS((text or "").lower()))
                 forms = {scorer.misspelt.form(w) for w in found if scorer.seen[w] == 1}
                 texts.update(forms)
                 if len(found) == 1:
@@ -306,19 +312,19 @@ def learn_toxicity(df: DataFrame, id_col: str, text_col: str, labels: DataFrame)
     def count_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(model)
         for batch in batches:
-            hits = pd.DataFrame([scorer.hits(t) for t in batch["text"]], columns=["plain", "misspelt", "quoted", "words"])
+            hits = pd.DataFrame([scorer.hits(t) for t in batch["text"]], columns=["plain", "misspelt", "quoted", "length", "words"])
             yield hits.assign(toxic=batch["toxic"].to_numpy())
 
-    hits = sample.mapInPandas(count_hits, "plain int, misspelt int, quoted int, words array<string>, toxic int").collect()
+    hits = sample.mapInPandas(count_hits, "plain int, misspelt int, quoted int, length int, words array<string>, toxic int").collect()
     # What clean texts use is no misspelling.
     model.exceptions = frozenset(w for r in hits if not r.toxic for w in r.words)
     model.exceptions |= _ordinary_forms(df, text_col, model)
     if not hits:
         return model
     left = [0 if model.exceptions.issuperset(r.words) else r.misspelt for r in hits]
-    rows = [(_features(r.plain, n, r.quoted), r.toxic) for r, n in zip(hits, left, strict=True)]
+    rows = [(_features(r.plain, n, r.quoted, r.length), r.toxic) for r, n in zip(hits, left, strict=True)]
     # Labelled texts hold too few misspellings to weigh them, so toxic texts also count as misspelt throughout.
-    rows += [(_features(0, r.plain + n, r.quoted), 1) for r, n in zip(hits, left, strict=True) if r.toxic]
+    rows += [(_features(0, r.plain + n, r.quoted, r.length), 1) for r, n in zip(hits, left, strict=True) if r.toxic]
     features, toxic = zip(*rows, strict=True)
     model.weights = fit_weights(np.array(features), np.array(toxic, dtype=float))
     return model
