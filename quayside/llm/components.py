@@ -18,8 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round first hangs every node's larger neighbours under its smallest neighbour, then its
     smaller ones, until the edges form stars. The number of rounds grows with the logarithm of the
     longest path. A node with many neighbours is one row of a map-side-combined ``min`` and a join
-    key that adaptive execution can split, never a group collected in one task. Edges are stored in
-    the shared checkpoint folder after each round.
+    key that adaptive execution can split, never a group collected in one task. For that, the least
+    neighbours are stored before the join, so that both of its sides are plain tables. Edges are
+    stored in the shared checkpoint folder after each step.
     """
     edges = materialize(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (now := _digest(edges)) != before:
         before = now
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )
@@ -40,11 +41,11 @@ def _digest(edges: DataFrame) -> tuple:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    lowest = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest")
     return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    lowest = materialize(edges.groupBy("a").agg(F.min("b").alias("low")), "lowest")
     moved = edges.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(lowest.select("a", F.col("low").alias("b"))).where("a <> b").distinct()

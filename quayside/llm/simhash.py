@@ -116,12 +116,15 @@ class Block:
 
 
 def blocks_for(max_distance: int) -> list[Block]:
-    """Blocks whose thresholds plus one add up to ``max_distance`` plus one: ones, and a zero if needed.
+    """Blocks whose thresholds plus one add up to ``max_distance`` plus one; no threshold is over 2.
 
     Were two fingerprints farther apart than the threshold in every block, they would differ in more
-    than ``max_distance`` bits altogether.
+    than ``max_distance`` bits altogether. Few and wide blocks mean more copies of each fingerprint,
+    about 190 for a distance of 4, but far fewer chance meetings. Those grow with the square of the
+    corpus, the copies only in proportion to it.
     """
-    thresholds = [1] * ((max_distance + 1) // 2) + [0] * ((max_distance + 1) % 2)
+    count = max(min(2, (max_distance + 2) // 2), (max_distance + 3) // 3)
+    thresholds = [(max_distance + 1 + k) // count - 1 for k in range(count)]
     cuts = [64 * k // len(thresholds) for k in range(len(thresholds) + 1)]
     if len(thresholds) == 1:  # a key holds 58 bits; fewer only make groups larger
         cuts[1] = 56
@@ -227,8 +230,11 @@ def group_fingerprints(rows: DataFrame, id_cols: list[str], max_distance: int =
     roots = materialize(connected_components(linked_fingerprints(least.select("fingerprint"), max_distance)), "roots")
     joined = least.join(roots, least["fingerprint"] == roots["node"])
     by_root = joined.groupBy("root").agg(F.min("first").alias("first"))
-    linked = roots.join(by_root, "root").select(F.col("node").alias("fingerprint"), F.col("first").alias("_linked"))
-    return least.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("_linked", "first").alias("first"))
+    linked = roots.join(materialize(by_root, "groups"), "root")
+    linked = linked.select(F.col("node").alias("fingerprint"), F.col("first").alias("_linked"))
+    grouped = least.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("_linked", "first").alias("first"))
+    # A stored table lets adaptive execution split a fingerprint that very many rows share.
+    return materialize(grouped, "groups")
 
 
 def near_duplicate_groups(
