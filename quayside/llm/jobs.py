@@ -173,18 +173,22 @@ def collocations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that score as not toxic, by a model learned from the folder's labels."""
     return toxicity.drop_toxic(docs, "text", _toxicity_model(spark, docs, folder))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each near-duplicate group: that with the smallest id."""
     return simhash.drop_near_duplicates(docs, "doc_id", "text", 4, 4)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that repeat no passage of the folder's benchmark."""
     return decontamination.drop_contaminated(docs, "text", table(spark, folder, "benchmark"))
 
 
 def without_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, with live-looking secrets in their texts replaced by a mark."""
     return secret_scan.redact_secrets(docs, "text", "doc_id", "source")
 
 
