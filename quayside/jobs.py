@@ -19,8 +19,9 @@ from quayside.operators import quality as checks
 from quayside.operators.dedup import rank_by_key
 from quayside.operators.routing import route_counts as count_routes
 from quayside.bookings import NOT_NULL_SEVERITIES, STAGING_SUITE
-from quayside.config import APPROVED_TYPES
-from quayside.plans import analysis, history, reports
+from quayside.config import APPROVED_TYPES, LANDING_DIR
+from quayside.plans import analysis, corrections, history, reports
+from quayside.plans.drift import load_value_drift as value_drift
 from quayside.plans.ingest import (
     LoadInterrupted,
     backfill_files,
@@ -45,6 +46,7 @@ from quayside.sources.landing import (
 )
 from quayside.sources.tables import open_landing, open_warehouse, table
 from quayside.sources.warehouse import (
+    COMPLETE_TABLE,
     MART_TABLE,
     QUALITY_TABLE,
     QUARANTINE_TABLE,
@@ -54,6 +56,8 @@ from quayside.sources.warehouse import (
     utc_now,
 )
 
+# Files of the feed that the withdrawal job takes back begin with this path.
+FAULTY_FEED = f"{LANDING_DIR}/booking_data_latam_"
 # Cut-off moment for the point-in-time jobs (staging as of, change set, incremental upsert).
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -308,6 +312,10 @@ def suspicious_prices(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.suspicious_prices(build_mart_job(spark, folder))
 
 
+def venue_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.venue_directory(build_mart_job(spark, folder))
+
+
 def publish_mart_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return publish_by_type(open_warehouse(spark, folder), _mart(spark, folder))
 
@@ -385,6 +393,27 @@ def record_fate_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return reports.record_fate_by_file(_raw(spark, folder), table(spark, folder, "raw_rejects"), _ledger(spark, folder))
 
 
+def load_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return value_drift(committed_raw(spark, folder, distinct=True))
+
+
+# --- corrections -------------------------------------------------------------------------------
+
+
+def repair_quarantined_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.repair_quarantined(open_warehouse(spark, folder))
+
+
+def withdraw_faulty_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.withdraw_feed(open_warehouse(spark, folder), FAULTY_FEED)
+
+
+def complete_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    wh = open_warehouse(spark, folder)
+    wh.replace_table(COMPLETE_TABLE, corrections.complete_bookings(committed_raw(spark, folder)))
+    return wh.read_table(COMPLETE_TABLE)
+
+
 # --- history -----------------------------------------------------------------------------------
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.config import UNKNOWN
 from quayside.operators.dedup import rank_by_key
 from quayside.operators.profiling import approx_distinct
 from quayside.plans.staging import BUILD_MART_SQL, BUILD_STAGING_SQL
@@ -166,6 +167,33 @@ def suspicious_prices(mart: DataFrame, reach: int = 3) -> DataFrame:
     )
 
 
+def venue_directory(mart: DataFrame) -> DataFrame:
+    """One row per venue: how many bookings it has, what it is, how it is rated and what it usually costs.
+
+    A venue is a location and a name, whatever their case and white space; rows without either are left
+    out. ``type`` and ``category`` are the most frequent ones, the smallest of those tied. ``usual_price``
+    is the smallest price above 0 that at least half of the venue's prices do not exceed. Its window holds
+    one row per distinct price of a venue, not one per booking. ``mart`` is read twice and should be a stored table.
+    """
+    plain = lambda c: F.trim(F.regexp_replace(F.lower(c), r"[ \t\r\n]+", " ")).alias(c)
+    venue = ["location", "name"]
+    named = mart.select(*[plain(c) for c in venue], "type", "category", "rating", "price").filter(
+        (F.col("name") != "") & ~F.col("location").isin("", UNKNOWN)
+    )
+    venues = named.groupBy(*venue).agg(
+        F.count("*").alias("bookings"),
+        F.mode("type", True).alias("type"),
+        F.mode("category", True).alias("category"),
+        F.avg("rating").alias("avg_rating"),
+    )
+    prices = named.filter(F.col("price") > 0).groupBy(*venue, "price").agg(F.count("*").alias("_n"))
+    of_venue = Window.partitionBy(*venue)
+    upto, total = F.sum("_n").over(of_venue.orderBy("price")), F.sum("_n").over(of_venue)
+    usual = prices.select(*venue, "price", (2 * upto >= total).alias("_half")).filter("_half")
+    usual = usual.groupBy(*venue).agg(F.min("price").alias("usual_price"))
+    return venues.join(usual, venue, "left").select(*venue, "bookings", "type", "category", "avg_rating", "usual_price")
+
+
 # --- DuckDB statements of the same results, over the snapshot tables as views (used by the tests) ---
 
 JSON_BOOKING_ANALYSIS_SQL = f"""
@@ -236,3 +264,20 @@ q AS (SELECT type, quantile_disc(price, 0.25)::HUGEINT AS q1, quantile_disc(pric
 SELECT booking_id, type, location, name, price, q3 + 3 * (q3 - q1) AS upper_limit, source_file
 FROM m JOIN q USING (type) WHERE price > q3 + 3 * (q3 - q1)
 """
+
+_PLAIN_SQL = "trim(regexp_replace(lower({0}), '[ \\t\\r\\n]+', ' ', 'g'))"
+_MOST_FREQUENT_SQL = """(SELECT location, name, {0} FROM v WHERE {0} IS NOT NULL GROUP BY location, name, {0}
+  QUALIFY row_number() OVER (PARTITION BY location, name ORDER BY count(*) DESC, {0}) = 1)"""
+
+VENUE_DIRECTORY_SQL = f"""
+WITH v AS (
+  SELECT * FROM (SELECT * REPLACE ({_PLAIN_SQL.format("location")} AS location, {_PLAIN_SQL.format("name")} AS name) FROM ({BUILD_MART_SQL}))
+  WHERE name <> '' AND location NOT IN ('', 'unknown')
+),
+g AS (
+  SELECT location, name, count(*) AS bookings, avg(rating) AS avg_rating, quantile_disc(price, 0.5) FILTER (price > 0) AS usual_price
+  FROM v GROUP BY location, name
+)
+SELECT * FROM g LEFT JOIN {_MOST_FREQUENT_SQL.format("type")} USING (location, name)
+LEFT JOIN {_MOST_FREQUENT_SQL.format("category")} USING (location, name)
+"""

@@ -6,11 +6,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.bookings import STAGING_SUITE
-from quayside.config import APPROVED_TYPES, STAGING_SCHEMA
+from quayside.config import APPROVED_TYPES, RAW_COLUMNS, STAGING_SCHEMA
 from quayside.operators.quality import gate_decision, quality_report
 from quayside.plans.ingest import LoadResult, ingest_new_files
 from quayside.plans.staging import BUILD_MART_SQL, build_mart, build_staging
@@ -62,16 +62,18 @@ def _publish_if_sound(wh: Warehouse, stored: DataFrame) -> PublishResult:
     return PublishResult(bool(decision["publish"]), list(decision["blocking_checks"]), report, mart)
 
 
+def quarantine_reason(booking_id: Column, type_: Column) -> Column:
+    """Why a cleaned row cannot be published: it has no usable id, or its type is not approved. Otherwise NULL."""
+    return F.when(booking_id.isNull(), "no_booking_id").when(~type_.isin(*APPROVED_TYPES), "unapproved_type")
+
+
 def publish_after_quarantine(wh: Warehouse) -> PublishResult:
     """Rebuilds staging, sets bookings without a usable id or type aside, and publishes the others if they pass.
 
     The bookings set aside go to ``QUARANTINED_BOOKINGS`` with the ``reason``. They are left out
     altogether: no older version takes their place. The checks run on the remaining rows only.
     """
-    reason = F.when(F.col("booking_id").isNull(), "no_booking_id").when(
-        ~F.col("type").isin(*APPROVED_TYPES), "unapproved_type"
-    )
-    judged = _store_staging(wh).withColumn("reason", reason)
+    judged = _store_staging(wh).withColumn("reason", quarantine_reason(F.col("booking_id"), F.col("type")))
     wh.replace_table(QUARANTINED_BOOKINGS, judged.filter(F.col("reason").isNotNull()))
     return _publish_if_sound(wh, judged.filter(F.col("reason").isNull()).drop("reason"))
 
@@ -94,11 +96,11 @@ def compact_raw(wh: Warehouse) -> DataFrame:
 
     There is one folder per UTC load date. Rows are range-partitioned on (load date, file, position) so
     a date holding a large share of rows is split across tasks instead of landing in one. Every row is
-    kept, repeats included. The new files take the place of the old ones in one commit; loads that are
+    kept, repeats and withdrawn files included. The new files take the place of the old ones in one commit; loads that are
     still being written, or never finished, stay where they are.
     """
     order = ["load_date", "source_file", "src_pos"]
-    rows = wh.committed_raw_bookings().withColumn("load_date", F.to_date("loaded_at"))
+    rows = wh.committed(wh.raw_bookings()).select(*RAW_COLUMNS).withColumn("load_date", F.to_date("loaded_at"))
     laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     wh.replace_compacted(laid_out, partition_by=["load_date"])
     return wh.raw_bookings()

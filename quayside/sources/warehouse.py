@@ -171,8 +171,12 @@ class Warehouse:
         return df.join(self.committed_batches(), "batch_id", "left_semi")
 
     def committed_raw_bookings(self, distinct: bool = False) -> DataFrame:
-        """Valid raw rows of committed loads; ``distinct`` collapses exact repeated appends."""
-        rows = self.committed(self.raw_bookings()).select(*RAW_COLUMNS)
+        """Valid raw rows of committed loads but for withdrawn files; ``distinct`` collapses exact repeated appends."""
+        rows = self.committed(self.raw_bookings())
+        withdrawn = self.read_table(WITHDRAWN_FILES)
+        if withdrawn is not None:
+            rows = rows.join(withdrawn, ["source_file", "batch_id"], "left_anti")
+        rows = rows.select(*RAW_COLUMNS)
         return rows.dropDuplicates(["batch_id", "source_file", "src_pos"]) if distinct else rows
 
     def append_raw(self, routed: DataFrame) -> None:
@@ -215,6 +219,10 @@ class Warehouse:
         self._commit({name: location})
         return location
 
+    def replace_tables(self, tables: dict[str, DataFrame]) -> None:
+        """Replaces several tables in one commit, so that readers see all of them new or none."""
+        self._commit({name: self._write_version(name, df, None) for name, df in tables.items()})
+
     def _write_version(self, name: str, df: DataFrame, partition_by: list[str] | None) -> str:
         location = f"{self.root}/{name}/v{utc_now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
@@ -288,6 +296,9 @@ MART_TABLE = "marts/marts_bookings"
 QUALITY_TABLE = "staging/quality_report"
 QUARANTINE_TABLE = "raw/quarantined_ids"
 QUARANTINED_BOOKINGS = "staging/quarantined_bookings"
+WITHDRAWN_FILES = "raw/withdrawn_files"
+WITHDRAWAL_CHANGES = "reports/withdrawal_changes"
+COMPLETE_TABLE = "marts/complete_bookings"
 PREFLIGHT_TABLE = "reports/preflight"
 COMPACTED_TABLE = "raw/bookings_compacted"
 COMPACTED_BATCHES = "raw/compacted_batches"
