@@ -26,14 +26,17 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     counted = stack_columns(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(counted, "column_name", "left").groupBy("column_name").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
-        F.coalesce(F.sum(F.when(v == "", F.col("n"))), F.lit(0)).cast("bigint").alias("empty_rows"),
-        F.count(v).cast("bigint").alias("distinct_values"),
+    # Summed up before the join, which would bring all distinct values of a column to one task.
+    profiles = counted.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(v.isNull(), F.col("n"))).alias("null_rows"),
+        F.sum(F.when(v == "", F.col("n"))).alias("empty_rows"),
+        F.count(v).alias("distinct_values"),
         F.max(F.char_length(v)).cast("int").alias("max_length"),
     )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "null_rows", "empty_rows", "distinct_values")]
+    return names.join(profiles, "column_name", "left").select("column_name", *counts, "max_length")
 
 
 def approx_distinct(c: Column, lg_k: int = 14, text: bool = True) -> Column:
