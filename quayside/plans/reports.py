@@ -62,13 +62,13 @@ def type_normalization_report(committed_distinct: DataFrame) -> DataFrame:
     )
 
 
-def id_normalization_collisions(committed_distinct: DataFrame) -> DataFrame:
+def id_normalization_collisions(committed_raw: DataFrame) -> DataFrame:
     """Id spellings staging merges: distinct texts grouped by their integer value (NULL together).
 
     Texts are de-duplicated per (value, text) first, with map-side combining, so each group's list
-    holds distinct spellings only.
+    holds distinct spellings only. Repeated rows change nothing.
     """
-    texts = committed_distinct.select(try_int("booking_id").alias("booking_id"), F.col("booking_id").alias("text")).distinct()
+    texts = committed_raw.select(try_int("booking_id").alias("booking_id"), F.col("booking_id").alias("text")).distinct()
     return (
         texts.groupBy("booking_id")
         .agg(F.array_sort(F.collect_list("text")).alias("id_texts"))

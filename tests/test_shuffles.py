@@ -1,5 +1,6 @@
 """What wide steps carry: no row, value or copy is moved that a result does not need. All rows are made up for the test."""
 
+from quayside import jobs
 from quayside.operators.profiling import column_profile
 
 
@@ -13,3 +14,8 @@ def test_profiles_are_summed_up_before_they_meet_the_column_names(spark):
     assert sorted(map(tuple, found.collect())) == [("x", 3, 0, 1, 2, 1), ("y", 3, 3, 0, 0, None)]
     plan = optimized_plan(found)
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_id_spellings_are_compared_without_shuffling_whole_rows(spark, root):
+    plan = optimized_plan(jobs.id_normalization_collisions(spark, f"{root}/odd"))
+    assert not [step for step in plan.splitlines() if "src_pos" in step and "Relation" not in step]
