@@ -224,9 +224,10 @@ def staging_replay_by_batch(committed_raw: DataFrame) -> DataFrame:
     return out.select("batch_id", "loaded_at", "inserted", "updated", running.cast("bigint").alias("staging_rows"))
 
 
-def non_numeric_id_rows(committed_distinct: DataFrame) -> DataFrame:
-    """Committed raw rows whose booking id does not parse as an integer."""
-    return committed_distinct.filter(try_int(KEY).isNull()).select(KEY, "source_file", "src_pos", "batch_id", "loaded_at")
+def non_numeric_id_rows(committed_raw: DataFrame) -> DataFrame:
+    """Committed raw rows whose booking id does not parse as an integer, each stored row once."""
+    rows = committed_raw.filter(try_int(KEY).isNull()).select(KEY, "source_file", "src_pos", "batch_id", "loaded_at")
+    return rows.dropDuplicates(ROW_IDENTITY)
 
 
 # --- DuckDB statements of the same rules, over the snapshot tables as views (used by the tests) ---

@@ -1,7 +1,11 @@
 """What wide steps carry: no row, value or copy is moved that a result does not need. All rows are made up for the test."""
 
+import datetime as dt
+
 from quayside import jobs
+from quayside.config import RAW_SCHEMA
 from quayside.operators.profiling import column_profile
+from quayside.plans.history import non_numeric_id_rows
 
 
 def optimized_plan(df):
@@ -19,3 +23,10 @@ def test_profiles_are_summed_up_before_they_meet_the_column_names(spark):
 def test_id_spellings_are_compared_without_shuffling_whole_rows(spark, root):
     plan = optimized_plan(jobs.id_normalization_collisions(spark, f"{root}/odd"))
     assert not [step for step in plan.splitlines() if "src_pos" in step and "Relation" not in step]
+
+
+def test_a_repeated_row_without_numeric_id_is_quarantined_once(spark):
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    row = lambda booking, pos: (booking, "hotel", "Oslo", "Inn", None, "4", "9", at, "a.json", pos, "b1")
+    raw = spark.createDataFrame([row("x1", 0), row("x1", 0), row("x1", 1), row("7", 2)], RAW_SCHEMA)
+    assert sorted((r["booking_id"], r["src_pos"]) for r in non_numeric_id_rows(raw).collect()) == [("x1", 0), ("x1", 1)]
