@@ -23,10 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.session import materialize
+from quayside.session import arrow_batches, materialize
 
 #: Bytes of text in a shard. A longer piece of text without any separator is still indexed whole.
 SHARD_BYTES = 3_000_000
+#: Shards in one file, and sent to Python at once. Each is a row of about 5 MB.
+SHARDS_AT_ONCE = 4
 #: Size of the filter that keeps rare word pairs from being lengthened.
 PAIR_BITS = 1 << 26
 UNDETERMINED = "und"
@@ -174,6 +176,8 @@ def _frequent_pairs(shards: DataFrame, min_count: int) -> np.ndarray:
     bytes_set = frequent.groupBy(F.floor(bit / 8).cast("int").alias("byte")).agg(
         F.bit_or(F.expr("shiftleft(1, cast(pair & 7 as int))")).cast("short").alias("bits")
     )
+    with arrow_batches(shards.sparkSession, SHARDS_AT_ONCE):
+        bytes_set = materialize(bytes_set, "frequent-pairs")
     out = np.zeros(PAIR_BITS // 8, dtype=np.uint8)
     found = bytes_set.toArrow()
     out[found["byte"].to_numpy()] = found["bits"].to_numpy()
@@ -223,8 +227,10 @@ def find_collocations(
     A NULL language is ``und``. NULL and empty texts have no words, repeated rows count each time, and an
     empty table gives an empty result. Other columns are ignored.
     """
-    shards = materialize(index_shards(docs, text_col, lang_col, max_words), "phrase-index")
-    counts = materialize(frequent_phrases(shards, min_count, max_words), "phrase-counts")
+    shards = materialize(index_shards(docs, text_col, lang_col, max_words), "phrase-index", SHARDS_AT_ONCE)
+    counts = frequent_phrases(shards, min_count, max_words)
+    with arrow_batches(shards.sparkSession, SHARDS_AT_ONCE):
+        counts = materialize(counts, "phrase-counts")
     found = counts.where("size > 1").withColumnRenamed("n", "a")
     part = lambda name, n: counts.select("lang", F.col("phrase").alias(name), F.col("n").alias(n))
 

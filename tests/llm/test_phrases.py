@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.llm import phrases
@@ -60,6 +61,23 @@ def test_collocations_match_a_plain_count(spark, monkeypatch, shard_bytes):
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 5, top=25)
 
 
+def test_no_file_holds_many_shards(spark, monkeypatch):
+    stored, materialize = {}, phrases.materialize
+
+    def noted(df, purpose, *args):
+        stored[purpose] = materialize(df, purpose, *args)
+        return stored[purpose]
+
+    monkeypatch.setattr(phrases, "materialize", noted)
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 300)
+    docs = spark.createDataFrame(list(made_up_texts()), "lang string, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    phrases.find_collocations(docs, "text", "lang", min_count=5)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata.num_rows for f in stored["phrase-index"].inputFiles()]
+    assert sum(files) > 20 and max(files) <= phrases.SHARDS_AT_ONCE
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_each_language_keeps_its_own_counts_on_real_texts(spark, root):
     docs = spark.read.parquet(f"{root}/odd/documents.parquet")
     found = phrases.find_collocations(docs, "text", "lang")
