@@ -3,7 +3,7 @@
 import datetime as dt
 
 from quayside import jobs
-from quayside.config import RAW_SCHEMA
+from quayside.config import LEDGER_SCHEMA, RAW_SCHEMA
 from quayside.operators.profiling import column_profile
 from quayside.plans.history import non_numeric_id_rows
 
@@ -20,13 +20,21 @@ def test_profiles_are_summed_up_before_they_meet_the_column_names(spark):
     assert plan.index("Join") < plan.index("Aggregate")
 
 
-def test_id_spellings_are_compared_without_shuffling_whole_rows(spark, root):
-    plan = optimized_plan(jobs.id_normalization_collisions(spark, f"{root}/odd"))
-    assert not [step for step in plan.splitlines() if "src_pos" in step and "Relation" not in step]
+def raw_row(booking, pos):
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    return booking, "hotel", "Oslo", "Inn", None, "4", "9", at, "a.json", pos, "b1"
+
+
+def test_id_spellings_are_compared_without_shuffling_whole_rows(spark, tmp_path):
+    rows = [raw_row("7", 0), raw_row("7", 0), raw_row("7.0", 1), raw_row("8", 2)]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{tmp_path}/raw_bookings.parquet")
+    ledger = spark.createDataFrame([("a.json", "b1", rows[0][7])], LEDGER_SCHEMA)
+    ledger.write.parquet(f"{tmp_path}/processed_files.parquet")
+    found = jobs.id_normalization_collisions(spark, str(tmp_path))
+    assert list(map(tuple, found.collect())) == [(7, ["7", "7.0"], 2)]
+    assert not [step for step in optimized_plan(found).splitlines() if "src_pos" in step and "Relation" not in step]
 
 
 def test_a_repeated_row_without_numeric_id_is_quarantined_once(spark):
-    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
-    row = lambda booking, pos: (booking, "hotel", "Oslo", "Inn", None, "4", "9", at, "a.json", pos, "b1")
-    raw = spark.createDataFrame([row("x1", 0), row("x1", 0), row("x1", 1), row("7", 2)], RAW_SCHEMA)
+    raw = spark.createDataFrame([raw_row("x1", 0), raw_row("x1", 0), raw_row("x1", 1), raw_row("7", 2)], RAW_SCHEMA)
     assert sorted((r["booking_id"], r["src_pos"]) for r in non_numeric_id_rows(raw).collect()) == [("x1", 0), ("x1", 1)]
