@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from quayside.config import RAW_SCHEMA, STAGING_COLUMNS, STAGING_ORDER, STAGING_SCHEMA
 from quayside.functions import try_int
-from quayside.operators.dedup import latest_per_key, rank_by_key
+from quayside.operators.dedup import latest_per_key, rank_by_key, split_hot_keys
 from quayside.plans.staging import (
     BUILD_STAGING_SQL,
     COMMITTED_RAW_SQL,
@@ -21,7 +21,6 @@ from quayside.plans.staging import (
     build_staging,
     clean_raw,
 )
-from quayside.session import materialize
 from quayside.sources.warehouse import LINEAGE_TABLE, Warehouse
 
 KEY = "booking_id"
@@ -29,6 +28,8 @@ KEY = "booking_id"
 LINEAGE_SCHEMA = T.StructType([*STAGING_SCHEMA, RAW_SCHEMA["src_pos"], RAW_SCHEMA["batch_id"]])
 #: Parts of the stored staging table that an upsert replaces on their own. Fixed once a table exists.
 STAGING_BUCKETS = 64
+#: About how many rows of a bucket one task merges and writes.
+SLICE_ROWS = 1_000_000
 VALUE_COLUMNS = [c for c in STAGING_COLUMNS if c != KEY]
 
 
@@ -45,10 +46,6 @@ def _all_same(columns, left, right) -> Column:
     return out
 
 
-def _order_of(prefix: str) -> Column:
-    return F.struct(*[F.col(f"{prefix}{c}") for c in STAGING_ORDER])
-
-
 def staging_as_of(committed_raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Staging as it stood at ``as_of``: only committed rows loaded by then count."""
     return build_staging(committed_raw.filter(F.col("loaded_at") <= F.lit(as_of).cast("timestamp")))
@@ -68,25 +65,23 @@ def staging_change_set(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.select(KEY, change.alias("change_type"), *VALUE_COLUMNS).filter(F.col("change_type").isNotNull())
 
 
-def current_with_lineage(committed_raw: DataFrame) -> DataFrame:
-    """Staging rows plus the winning row's src_pos and batch_id (needed to compare newer rows)."""
-    return latest_per_key(clean_raw(committed_raw), [KEY], STAGING_ORDER)
-
-
-def upsert_staging(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merges cleaned candidate rows into a stored staging table (both with lineage columns).
+def upsert_staging(stored: DataFrame | None, new_rows: DataFrame, slices: int = 1) -> DataFrame:
+    """Merges cleaned candidate rows into a stored staging table (both with lineage columns), if there is one.
 
     Per booking_id the newest candidate by the staging order replaces the stored row only if it is
     newer; ids not yet stored are inserted; all other stored rows pass through unchanged.
+
+    One shuffle gathers the rows by ``bucket``, each in ``slices`` parts, and serves both the merge and writing
+    the buckets. Ids with very many new rows (such as the NULL id) are reduced to one row before it.
     """
-    best_new = latest_per_key(new_rows, [KEY], STAGING_ORDER)
-    cols = STAGING_COLUMNS + ["src_pos", "batch_id"]
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in cols])
-    n = best_new.select(*[F.col(c).alias(f"n_{c}") for c in cols])
-    merged = s.join(n, _same(s[f"s_{KEY}"], n[f"n_{KEY}"]), "full")
-    has_stored = F.col("s_loaded_at").isNotNull()
-    take_new = F.col("n_loaded_at").isNotNull() & (~has_stored | (_order_of("n_") > _order_of("s_")))
-    return merged.select(*[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in cols])
+    rows, hot = split_hot_keys(new_rows, [KEY])
+    if hot is not None:
+        rows = rows.unionByName(latest_per_key(hot, [KEY], STAGING_ORDER))
+    if stored is not None:
+        rows = rows.unionByName(stored)
+    part = F.pmod(F.hash(KEY), F.lit(slices)).alias("_slice")
+    gathered = rows.select("*", booking_bucket(), part).repartition("bucket", "_slice")
+    return latest_per_key(gathered, ["bucket", "_slice", KEY], STAGING_ORDER, gathered=True).drop("_slice")
 
 
 def booking_bucket() -> Column:
@@ -99,13 +94,14 @@ def upsert_stored_staging(wh: Warehouse, committed_raw: DataFrame) -> list[int]:
 
     Only these are rewritten. Buckets without new rows keep their files.
     """
-    bucket = booking_bucket()
-    newest = materialize(current_with_lineage(committed_raw).select(*LINEAGE_SCHEMA.fieldNames()), "upsert")
-    touched = [r["bucket"] for r in newest.select(bucket).distinct().collect()]
+    new_rows = clean_raw(committed_raw).select(*LINEAGE_SCHEMA.fieldNames())
+    found = {r["bucket"]: r["count"] for r in new_rows.groupBy(booking_bucket()).count().collect()}
+    touched = list(found)
     if touched:
         stored = wh.read_buckets(LINEAGE_TABLE, LINEAGE_SCHEMA, touched)
-        merged = newest if stored is None else upsert_staging(stored, newest)
-        wh.replace_buckets(LINEAGE_TABLE, merged.select("*", bucket), touched)
+        rows = sum(found.values()) + (stored.count() if stored is not None else 0)
+        slices = 1 + rows // (len(touched) * SLICE_ROWS)
+        wh.replace_buckets(LINEAGE_TABLE, upsert_staging(stored, new_rows, slices), touched, gathered=True)
     return touched
 
 

@@ -1,11 +1,17 @@
 """What wide steps carry: no row, value or copy is moved that a result does not need. All rows are made up for the test."""
 
 import datetime as dt
+from functools import partial
+
+import pytest
 
 from quayside import jobs
 from quayside.config import LEDGER_SCHEMA, RAW_SCHEMA
+from quayside.operators.dedup import latest_per_key, rank_by_key, split_hot_keys
 from quayside.operators.profiling import column_profile
+from quayside.plans import corrections, history
 from quayside.plans.history import non_numeric_id_rows
+from quayside.plans.staging import build_staging, build_staging_audit
 
 
 def optimized_plan(df):
@@ -38,3 +44,39 @@ def test_id_spellings_are_compared_without_shuffling_whole_rows(spark, tmp_path)
 def test_a_repeated_row_without_numeric_id_is_quarantined_once(spark):
     raw = spark.createDataFrame([raw_row("x1", 0), raw_row("x1", 0), raw_row("x1", 1), raw_row("7", 2)], RAW_SCHEMA)
     assert sorted((r["booking_id"], r["src_pos"]) for r in non_numeric_id_rows(raw).collect()) == [("x1", 0), ("x1", 1)]
+
+
+def steps(df, *names):
+    """The named steps of the optimized plan, last first."""
+    words = [line.replace("+-", " ").replace(":", " ").split()[0] for line in optimized_plan(df).splitlines() if line.strip()]
+    return [w for w in words if w in names]
+
+
+WIDE = ("Join", "Aggregate", "RebalancePartitions", "RepartitionByExpression")
+
+
+@pytest.fixture
+def versions(spark):
+    """Three versions of booking 7, one stored twice, three rows without a usable id, and booking 8."""
+    rows = [raw_row("7", 0), raw_row("7", 1), raw_row("7.0", 2), raw_row("7", 1), raw_row("x", 3), raw_row("y", 4), raw_row("z", 5)]
+    later = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    rows += [raw_row("8", 6), (*raw_row("7", 0)[:7], later, "b.json", 0, "b2"), (*raw_row("x", 0)[:7], later, "b.json", 1, "b2")]
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+def test_rows_are_gathered_by_key_before_whole_rows_are_compared(versions):
+    found = latest_per_key(versions.select("booking_id", "src_pos", "name"), ["booking_id"], ["src_pos"])
+    assert steps(found, *WIDE) == ["Aggregate", "RebalancePartitions"]
+    assert sorted((r["booking_id"], r["src_pos"]) for r in found.collect()) == [
+        ("7", 1), ("7.0", 2), ("8", 6), ("x", 3), ("y", 4), ("z", 5)
+    ]
+    assert steps(build_staging(versions), *WIDE) == ["Aggregate", "RebalancePartitions"]
+
+
+def test_an_upsert_gathers_stored_and_new_rows_in_one_shuffle(versions, monkeypatch):
+    monkeypatch.setattr(history, "split_hot_keys", partial(split_hot_keys, hot_rows=2))
+    new = history.clean_raw(versions).select(*history.LINEAGE_SCHEMA.fieldNames())
+    stored = new.where("batch_id = 'b1' and booking_id = 8")
+    found = history.upsert_staging(stored, new.where("booking_id is null or booking_id = 7"), slices=3)
+    assert steps(found, *WIDE)[:2] == ["Aggregate", "RepartitionByExpression"]
+    assert sorted((str(r["booking_id"]), r["batch_id"]) for r in found.collect()) == [("7", "b2"), ("8", "b1"), ("None", "b2")]
