@@ -125,23 +125,21 @@ def staging_lineage(committed_raw: DataFrame) -> DataFrame:
 def booking_change_history(committed_raw: DataFrame) -> DataFrame:
     """Every committed version of each booking with its validity interval.
 
-    Versions of an id are numbered in ascending staging order with :func:`rank_by_key`, which
-    spreads a hot id (such as the NULL id) over several tasks. valid_to, the next version's load
-    time, comes from a join on (id, version), a unique key, rather than a window over the id.
+    Versions of an id are numbered in ascending staging order with :func:`rank_by_key`, which also
+    drops repeats, tells when the next version was loaded, and spreads a hot id (such as the NULL id)
+    over several tasks.
     """
-    cleaned = clean_raw(committed_raw.dropDuplicates(ROW_IDENTITY))
-    versions = rank_by_key(cleaned, [KEY], STAGING_ORDER, name="version", descending=False)
-    following = versions.select(
-        F.col(KEY).alias("_next_id"), (F.col("version") - 1).alias("_next_version"), F.col("loaded_at").alias("valid_to")
+    cleaned = clean_raw(committed_raw).drop("name", "category")
+    versions = rank_by_key(
+        cleaned, [KEY], STAGING_ORDER, name="version", descending=False, distinct=True, following="loaded_at"
     )
-    cond = versions[KEY].eqNullSafe(following["_next_id"]) & (versions["version"] == following["_next_version"])
-    return versions.join(following, cond, "left").select(
+    return versions.select(
         KEY,
         F.col("version").cast("int").alias("version"),
         "type", "location", "rating", "price", "source_file",
         F.col("loaded_at").alias("valid_from"),
-        "valid_to",
-        F.col("_next_version").isNull().alias("is_current"),
+        F.col("_next.loaded_at").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
     )
 
 

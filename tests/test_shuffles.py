@@ -73,6 +73,24 @@ def test_rows_are_gathered_by_key_before_whole_rows_are_compared(versions):
     assert steps(build_staging(versions), *WIDE) == ["Aggregate", "RebalancePartitions"]
 
 
+def test_hot_keys_get_the_same_ranks_as_others(spark):
+    rows = [(k, n % 7, n) for k in ("a", "b", None) for n in range(20)] + [("c", 1, 1), ("a", 3, 3)]
+    df = spark.createDataFrame(rows, "k string, x int, y int")
+    rank = partial(rank_by_key, df, ["k"], ["x", "y"], distinct=True, following="y")
+    found = [sorted(map(str, rank(hot_rows=most).collect())) for most in (1000, 5)]
+    assert found[0] == found[1] and len(found[0]) == 61
+    assert sum("_next=None" in row for row in found[0]) == 4
+
+
+def test_history_needs_no_join_to_find_the_next_version(versions):
+    found = history.booking_change_history(versions)
+    assert "Join" not in steps(found, *WIDE)
+    seven = sorted((r for r in found.collect() if r["booking_id"] == 7), key=lambda r: r["version"])
+    assert [(r["version"], r["valid_to"] is None, r["is_current"]) for r in seven] == [
+        (1, False, False), (2, False, False), (3, False, False), (4, True, True)
+    ]
+
+
 def test_an_upsert_gathers_stored_and_new_rows_in_one_shuffle(versions, monkeypatch):
     monkeypatch.setattr(history, "split_hot_keys", partial(split_hot_keys, hot_rows=2))
     new = history.clean_raw(versions).select(*history.LINEAGE_SCHEMA.fieldNames())
