@@ -91,6 +91,14 @@ def test_history_needs_no_join_to_find_the_next_version(versions):
     ]
 
 
+def test_monthly_values_need_no_join(versions):
+    found = history.booking_value_by_month(history.booking_change_history(versions))
+    assert "Join" not in steps(found, *WIDE)
+    assert [(r["new_bookings"], r["restatements"], int(r["closing_value"])) for r in found.orderBy("month").collect()] == [
+        (2, 2, 18), (0, 1, 18)
+    ]
+
+
 def test_an_upsert_gathers_stored_and_new_rows_in_one_shuffle(versions, monkeypatch):
     monkeypatch.setattr(history, "split_hot_keys", partial(split_hot_keys, hot_rows=2))
     new = history.clean_raw(versions).select(*history.LINEAGE_SCHEMA.fieldNames())
