@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.config import STAGING_COLUMNS, STAGING_ORDER, UNKNOWN
@@ -71,23 +71,15 @@ def build_staging_audit(committed_raw: DataFrame) -> DataFrame:
     """Every committed raw row except the one staging keeps per booking_id, negatives unclamped.
 
     Staging rows plus audit rows equal the committed raw rows, exact repeats included: the kept
-    row's extra copies land here. Copies share their row identity (batch, file, position), so rows
-    are first counted per identity, the winners' identities are joined on that near-unique key,
-    and each identity is re-expanded to its remaining multiplicity.
+    row's extra copies land here. Copies share their row identity (batch, file, position), so one shuffle
+    on that near-unique key brings them together and to the identity of the winner, which takes one.
     """
     cleaned = clean_raw(committed_raw, clamp_price=False)
-    cols = cleaned.columns
-    counted = cleaned.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    winners = current_rows(cleaned.select("booking_id", *ROW_IDENTITY, "loaded_at")).select(
-        *ROW_IDENTITY, F.lit(1).alias("_won")
-    )
-    return (
-        counted.join(winners, ROW_IDENTITY, "left")
-        .withColumn("_left", F.col("_copies") - F.coalesce("_won", F.lit(0)))
-        .filter(F.col("_left") > 0)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_left").cast("int"))))
-        .select(*STAGING_COLUMNS)
-    )
+    winners = current_rows(cleaned.select("booking_id", *STAGING_ORDER)).select(*ROW_IDENTITY, F.lit(True).alias("_won"))
+    copies = Window.partitionBy(*ROW_IDENTITY).orderBy("loaded_at")
+    numbered = cleaned.withColumn("_copy", F.row_number().over(copies))
+    kept = F.coalesce("_won", F.lit(False)) & (F.col("_copy") == 1)
+    return numbered.join(winners, ROW_IDENTITY, "left").filter(~kept).select(*STAGING_COLUMNS)
 
 
 def build_mart(staging: DataFrame) -> DataFrame:

@@ -99,6 +99,12 @@ def test_monthly_values_need_no_join(versions):
     ]
 
 
+def test_the_audit_shuffles_whole_rows_once(versions):
+    found = build_staging_audit(versions)
+    assert steps(found, *WIDE) == ["Join", "Aggregate", "RebalancePartitions"]
+    assert found.count() == versions.count() - 3
+
+
 def test_an_upsert_gathers_stored_and_new_rows_in_one_shuffle(versions, monkeypatch):
     monkeypatch.setattr(history, "split_hot_keys", partial(split_hot_keys, hot_rows=2))
     new = history.clean_raw(versions).select(*history.LINEAGE_SCHEMA.fieldNames())
