@@ -113,9 +113,14 @@ def stored_staging(wh: Warehouse) -> DataFrame | None:
 
 def staging_lineage(committed_raw: DataFrame) -> DataFrame:
     """Per staging row: the winning raw row's file, position and batch, and how many distinct
-    committed raw rows share its id. One aggregate computes both."""
-    distinct = committed_raw.dropDuplicates(ROW_IDENTITY)
-    cleaned = distinct.select(try_int(KEY).alias(KEY), *STAGING_ORDER)
+    committed raw rows share its id. One aggregate computes both.
+
+    Few rows are repeats, so they are looked for after the shuffle: before it, a task would have to hold
+    all rows that it reads. These rows pack so well that partitions merged by size would be too large.
+    """
+    parts = int(committed_raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cleaned = committed_raw.select(try_int(KEY).alias(KEY), *STAGING_ORDER)
+    cleaned = cleaned.repartition(parts, *ROW_IDENTITY).dropDuplicates(ROW_IDENTITY)
     best = F.max(F.struct(*[F.col(c) for c in STAGING_ORDER])).alias("_best")
     return cleaned.groupBy(KEY).agg(best, F.count(F.lit(1)).cast("bigint").alias("versions")).select(
         KEY, *[F.col(f"_best.{c}").alias(c) for c in ("source_file", "src_pos", "batch_id")], "versions"

@@ -105,6 +105,12 @@ def test_the_audit_shuffles_whole_rows_once(versions):
     assert found.count() == versions.count() - 3
 
 
+def test_lineage_looks_for_repeats_after_the_shuffle(versions):
+    found = history.staging_lineage(versions)
+    assert steps(found, *WIDE) == ["Aggregate", "Aggregate", "RepartitionByExpression"]
+    assert sorted((str(r["booking_id"]), r["versions"]) for r in found.collect()) == [("7", 4), ("8", 1), ("None", 4)]
+
+
 def test_an_upsert_gathers_stored_and_new_rows_in_one_shuffle(versions, monkeypatch):
     monkeypatch.setattr(history, "split_hot_keys", partial(split_hot_keys, hot_rows=2))
     new = history.clean_raw(versions).select(*history.LINEAGE_SCHEMA.fieldNames())
