@@ -192,25 +192,29 @@ def staging_replay_by_batch(committed_raw: DataFrame) -> DataFrame:
 
     No loop over batches: each id's best row per batch is found with one aggregate; a window over
     an id's per-batch candidates (at most one per batch, so bounded by the number of batches even
-    for the NULL id) tells whether the candidate displaced the earlier winner.
+    for the NULL id) tells whether the candidate displaced the earlier winner. One shuffle by id serves
+    both; ids with very many rows are first reduced to their candidates.
     """
     cleaned = clean_raw(committed_raw)
     batches = cleaned.groupBy("batch_id").agg(F.min("loaded_at").alias("batch_loaded_at"))
     seq = F.dense_rank().over(Window.orderBy("batch_loaded_at", "batch_id"))
     batches = batches.withColumn("seq", seq)
     ordered = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(STAGING_ORDER)], *[F.col(c) for c in VALUE_COLUMNS])
-    per_batch = cleaned.groupBy(KEY, "batch_id").agg(F.max(ordered).alias("cand"))
-    per_batch = per_batch.join(batches.select("batch_id", "seq"), "batch_id")
+    ordinary, hot = split_hot_keys(cleaned, [KEY])
+    best = lambda rows: rows.groupBy(KEY, "batch_id").agg(F.max(ordered).alias("cand"))
     w = Window.partitionBy(KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.max("cand").over(w)
-    steps = per_batch.withColumn("prev", prev)
+    numbers = F.broadcast(batches.select("batch_id", "seq"))
+    replay = lambda rows: rows.join(numbers, "batch_id").withColumn("prev", F.max("cand").over(w))
     wins = F.col("prev").isNull() | (F.col("cand") > F.col("prev"))
     same_values = _all_same(VALUE_COLUMNS, lambda c: F.col(f"cand.{c}"), lambda c: F.col(f"prev.{c}"))
-    steps = steps.select(
+    outcome = [
         "batch_id",
         F.col("prev").isNull().alias("inserted"),
         (F.col("prev").isNotNull() & wins & ~same_values).alias("updated"),
-    )
+    ]
+    steps = replay(best(ordinary.repartition(KEY))).select(*outcome)
+    if hot is not None:
+        steps = steps.unionByName(replay(best(hot)).select(*outcome))
     counts = steps.groupBy("batch_id").agg(
         F.count_if("inserted").cast("bigint").alias("inserted"), F.count_if("updated").cast("bigint").alias("updated")
     )

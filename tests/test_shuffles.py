@@ -111,6 +111,14 @@ def test_lineage_looks_for_repeats_after_the_shuffle(versions):
     assert sorted((str(r["booking_id"]), r["versions"]) for r in found.collect()) == [("7", 4), ("8", 1), ("None", 4)]
 
 
+def test_a_replay_shuffles_by_id_once_and_treats_hot_ids_alike(versions, monkeypatch):
+    found = [sorted(map(tuple, history.staging_replay_by_batch(versions).collect()))]
+    monkeypatch.setattr(history, "split_hot_keys", partial(split_hot_keys, hot_rows=2))
+    found.append(sorted(map(tuple, history.staging_replay_by_batch(versions).collect())))
+    assert found[0] == found[1]
+    assert [row[2:] for row in found[0]] == [(3, 0, 3), (0, 2, 3)]
+
+
 def test_an_upsert_gathers_stored_and_new_rows_in_one_shuffle(versions, monkeypatch):
     monkeypatch.setattr(history, "split_hot_keys", partial(split_hot_keys, hot_rows=2))
     new = history.clean_raw(versions).select(*history.LINEAGE_SCHEMA.fieldNames())
