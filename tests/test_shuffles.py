@@ -70,7 +70,17 @@ def test_rows_are_gathered_by_key_before_whole_rows_are_compared(versions):
     assert sorted((r["booking_id"], r["src_pos"]) for r in found.collect()) == [
         ("7", 1), ("7.0", 2), ("8", 6), ("x", 3), ("y", 4), ("z", 5)
     ]
-    assert steps(build_staging(versions), *WIDE) == ["Aggregate", "RebalancePartitions"]
+    staging = build_staging(versions)
+    assert steps(staging, *WIDE) == ["Aggregate", "RebalancePartitions"]
+    # The second shuffle merges what is left of a key that lies in several parts.
+    assert staging._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 0
+    assert staging._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+
+
+def test_gaps_are_filled_after_rows_are_gathered_by_booking(versions):
+    found = corrections.complete_bookings(versions)
+    assert steps(found, *WIDE) == ["Aggregate", "RebalancePartitions"]
+    assert sorted((r["booking_id"], r["source_file"]) for r in found.collect()) == [(7, "b.json"), (8, "a.json")]
 
 
 def test_hot_keys_get_the_same_ranks_as_others(spark):
