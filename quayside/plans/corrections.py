@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import APPROVED_TYPES, STAGING_COLUMNS, STAGING_ORDER, UNKNOWN
 from quayside.functions import fill_default, normalize_case, null_out_of_range, try_float, try_int
+from quayside.operators.dedup import gather
 from quayside.plans.publish import quarantine_reason
 from quayside.plans.staging import (
     COMMITTED_RAW_SQL,
@@ -81,7 +82,8 @@ def withdraw_feed(wh: Warehouse, path_prefix: str) -> DataFrame:
     from_feed = lambda c: F.coalesce(F.startswith(F.col(c), F.lit(path_prefix)), F.lit(False))
     others = [c for c in STAGING_COLUMNS if c != "booking_id" and c not in STAGING_ORDER]
     remaining = F.when(~from_feed("source_file"), F.struct(*STAGING_ORDER, *others))
-    found = clean_raw(rows).groupBy("booking_id").agg(
+    # Gathered first, so that no task has to sort and spill a whole large file.
+    found = gather(clean_raw(rows), ["booking_id"], STAGING_ORDER).groupBy("booking_id").agg(
         F.max(F.struct(*STAGING_ORDER)).alias("before"), F.max(remaining).alias("after")
     )
     found = materialize(found, "withdrawal")
@@ -105,7 +107,8 @@ def complete_bookings(committed_raw: DataFrame) -> DataFrame:
     booking that never had a type is left out, as is the NULL id.
 
     Each column takes the greatest (staging order, value) among the versions that have one. That is an
-    aggregate with a map-side step, so a booking restated very often costs no more than others.
+    aggregate with a step before the last shuffle, so a booking restated very often costs no more than
+    others. Rows are gathered by booking first, so that no task has to sort and spill a whole large file.
     """
     price = try_int("price")
     known = {
@@ -120,7 +123,7 @@ def complete_bookings(committed_raw: DataFrame) -> DataFrame:
         try_int("booking_id").alias("booking_id"), F.struct(*STAGING_ORDER).alias("_at"), *[v.alias(c) for c, v in known.items()]
     ).filter(F.col("booking_id").isNotNull())
     latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("_at", c))).alias(c) for c in FILLABLE_COLUMNS]
-    found = versions.groupBy("booking_id").agg(F.max("_at").alias("_newest"), *latest).filter(F.col("type").isNotNull())
+    found = gather(versions, ["booking_id"], ["_at"]).groupBy("booking_id").agg(F.max("_at").alias("_newest"), *latest).filter(F.col("type").isNotNull())
     older = [F.coalesce((F.col(f"{c}._at") < F.col("_newest")).cast("int"), F.lit(0)) for c in FILLABLE_COLUMNS]
     defaults = {"location": UNKNOWN, "price": 0}
     value = lambda c: fill_default(f"{c}.{c}", defaults[c]) if c in defaults else F.col(f"{c}.{c}")
