@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from quayside.config import LISTING_SCHEMA
 from quayside.operators.dedup import latest_per_key
 from quayside.plans.ingest import ingest_listed, load_files
+from quayside.session import bound_listing
 from quayside.sources.landing import BINARY_FILES, as_listing, new_files, plain_folder
 from quayside.sources.tables import Landing
 from quayside.sources.warehouse import LEDGER_SCHEMA, MANIFEST_SCHEMA, REJECTED_SCHEMA, Warehouse
@@ -62,6 +63,7 @@ def start_folder_ingest(
     ledger. Files count however old they are. A file rewritten under its name is not loaded again. A
     folder-style Parquet dataset has to be moved into place whole, as it is loaded with its first part.
     """
+    bound_listing(wh.spark)
     reader = wh.spark.readStream.format("binaryFile").schema(BINARY_FILES).option("recursiveFileLookup", True)
     # By default files a week older than the newest are passed over.
     reader = reader.option("maxFileAge", "36500d")

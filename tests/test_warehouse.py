@@ -14,6 +14,7 @@ from quayside.plans.history import stored_staging
 from quayside.plans.ingest import LoadInterrupted, ingest_folder, ingest_in_parts, ingest_new_files
 from quayside.plans.publish import compact_raw
 from quayside.plans.staging import build_mart, build_staging
+from quayside.session import LISTING_TASKS
 from quayside.sources.landing import same_columns
 from quayside.sources.tables import Landing
 from quayside.sources.warehouse import CHECK_RESULTS, LINEAGE_TABLE, MART_TABLE, QUALITY_TABLE, Warehouse
@@ -152,3 +153,21 @@ def test_feeds_go_on_after_a_stop_and_show_late_commits(spark, wh, tmp_path):
     assert counts() == [("/land/a.json", 1, 1, 1), ("/land/late.json", 1, 0, 0)]
     assert counts() == [("/land/a.json", 1, 1, 1), ("/land/late.json", 1, 0, 0)]
     assert wh.raw_bookings().columns == RAW_COLUMNS
+
+
+def most_tasks(spark, group):
+    """Tasks of the largest stage among the jobs of a group."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return max(info.numTasks for s in stages if (info := tracker.getStageInfo(s)))
+
+
+def test_a_streamed_folder_is_not_looked_up_file_by_file(spark, wh, tmp_path):
+    folder = tmp_path / "land"
+    folder.mkdir()
+    for n in range(LISTING_TASKS + 20):
+        (folder / f"{n}.json").write_text(body([n]))
+    query = landing_stream.start_folder_ingest(wh, str(folder), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert wh.committed_raw_bookings().count() == LISTING_TASKS + 20
+    assert most_tasks(spark, query.runId) <= LISTING_TASKS
