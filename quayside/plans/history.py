@@ -55,10 +55,14 @@ def staging_change_set(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of ``after`` that are new ('insert') or differ from ``before`` ('update') per booking_id.
 
     The NULL id is a key value like any other. Both sides hold one row per id, so the join is
-    one-to-one and has no hot key.
+    one-to-one and has no hot key. Staging comes partitioned by id, and a join on plain equality needs no
+    further shuffle. The row of the NULL id, which equals nothing, is therefore matched apart from the others.
     """
     old = before.select(*[F.col(c).alias(f"_old_{c}") for c in STAGING_COLUMNS])
-    joined = after.join(old, _same(after[KEY], old[f"_old_{KEY}"]), "left")
+    old_id = F.col(f"_old_{KEY}")
+    with_id = after.filter(F.col(KEY).isNotNull()).join(old.filter(old_id.isNotNull()), F.col(KEY) == old_id, "left")
+    without = after.filter(F.col(KEY).isNull()).join(old.filter(old_id.isNull()), F.lit(True), "left")
+    joined = with_id.unionByName(without)
     existed = F.col("_old_loaded_at").isNotNull()
     unchanged = _all_same(VALUE_COLUMNS, lambda c: joined[c], lambda c: joined[f"_old_{c}"])
     change = F.when(~existed, "insert").when(~unchanged, "update")

@@ -136,3 +136,20 @@ def test_an_upsert_gathers_stored_and_new_rows_in_one_shuffle(versions, monkeypa
     found = history.upsert_staging(stored, new.where("booking_id is null or booking_id = 7"), slices=3)
     assert steps(found, *WIDE)[:2] == ["Aggregate", "RepartitionByExpression"]
     assert sorted((str(r["booking_id"]), r["batch_id"]) for r in found.collect()) == [("7", "b2"), ("8", "b1"), ("None", "b2")]
+
+
+def test_changes_are_found_without_shuffling_staging_again(spark, versions):
+    before = build_staging(versions.where("batch_id = 'b1' and booking_id <> '8'"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = history.staging_change_set(before, build_staging(versions))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        changes = sorted((str(r["booking_id"]), r["change_type"], r["source_file"]) for r in found.collect())
+        unchanged = history.staging_change_set(before, before).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [("7", "update", "b.json"), ("8", "insert", "a.json"), ("None", "update", "b.json")] == changes
+    assert unchanged == []
+    # Building staging takes two shuffles, for each side and both for rows with an id and for those without. The join takes none.
+    assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange hashpartitioning") == 8
