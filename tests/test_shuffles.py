@@ -7,8 +7,10 @@ import pytest
 
 from quayside import jobs
 from quayside.config import LEDGER_SCHEMA, RAW_SCHEMA
+from quayside.operators import dedup
 from quayside.operators.dedup import latest_per_key, rank_by_key, split_hot_keys
 from quayside.operators.profiling import column_profile
+from quayside.operators.routing import route_records
 from quayside.plans import corrections, history
 from quayside.plans.history import non_numeric_id_rows
 from quayside.plans.staging import build_staging, build_staging_audit
@@ -66,15 +68,14 @@ def versions(spark):
 
 def test_rows_are_gathered_by_key_before_whole_rows_are_compared(versions):
     found = latest_per_key(versions.select("booking_id", "src_pos", "name"), ["booking_id"], ["src_pos"])
-    assert steps(found, *WIDE) == ["Aggregate", "RebalancePartitions"]
+    assert steps(found, *WIDE) == ["Aggregate", "RepartitionByExpression"]
     assert sorted((r["booking_id"], r["src_pos"]) for r in found.collect()) == [
         ("7", 1), ("7.0", 2), ("8", 6), ("x", 3), ("y", 4), ("z", 5)
     ]
     staging = build_staging(versions)
-    assert steps(staging, *WIDE) == ["Aggregate", "RebalancePartitions"]
-    # The second shuffle merges what is left of a key that lies in several parts.
+    assert steps(staging, *WIDE) == ["Aggregate", "RepartitionByExpression"]
     assert staging._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 0
-    assert staging._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    assert staging._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
 def test_gaps_are_filled_after_rows_are_gathered_by_booking(versions):
@@ -92,6 +93,25 @@ def test_hot_keys_get_the_same_ranks_as_others(spark):
     assert sum("_next=None" in row for row in found[0]) == 4
 
 
+def test_the_latest_row_of_a_hot_key_is_found_like_others(versions, monkeypatch):
+    found = [sorted(map(str, build_staging(versions).collect()))]
+    monkeypatch.setattr(dedup, "split_hot_keys", partial(split_hot_keys, hot_rows=2))
+    found.append(sorted(map(str, build_staging(versions).collect())))
+    assert found[0] == found[1] and len(found[0]) == 3
+
+
+def test_records_are_routed_in_one_shuffle_and_hot_ids_alike(spark, monkeypatch):
+    rows = [("a", None, 2), ("a", None, 1), ("a", "7", 4), ("a", "7", 3), ("a", "7", 3), ("a", "8", None), ("b", "7", 9), (None, "7", 0)]
+    records = spark.createDataFrame(rows, "source_file string, booking_id string, src_pos long")
+    routed = route_records(records)
+    assert routed._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    found = [sorted(map(str, routed.collect()))]
+    monkeypatch.setattr(dedup, "split_hot_keys", partial(split_hot_keys, hot_rows=1))
+    found.append(sorted(map(str, route_records(records).collect())))
+    assert found[0] == found[1]
+    assert [sum(f"route='{route}'" in row for row in found[0]) for route in ("valid", "invalid", "duplicate")] == [4, 1, 3]
+
+
 def test_history_needs_no_join_to_find_the_next_version(versions):
     found = history.booking_change_history(versions)
     assert "Join" not in steps(found, *WIDE)
@@ -111,7 +131,7 @@ def test_monthly_values_need_no_join(versions):
 
 def test_the_audit_shuffles_whole_rows_once(versions):
     found = build_staging_audit(versions)
-    assert steps(found, *WIDE) == ["Join", "Aggregate", "RebalancePartitions"]
+    assert steps(found, *WIDE) == ["Join", "Aggregate", "RepartitionByExpression"]
     assert found.count() == versions.count() - 3
 
 
@@ -151,5 +171,5 @@ def test_changes_are_found_without_shuffling_staging_again(spark, versions):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert [("7", "update", "b.json"), ("8", "insert", "a.json"), ("None", "update", "b.json")] == changes
     assert unchanged == []
-    # Building staging takes two shuffles, for each side and both for rows with an id and for those without. The join takes none.
-    assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange hashpartitioning") == 8
+    # Building staging takes one shuffle, for each side and both for rows with an id and for those without. The join takes none.
+    assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange hashpartitioning") == 4
